@@ -28,9 +28,23 @@ def trim_spaces(c) -> Column:
     return F.btrim(col_of(c), F.lit(" "))
 
 
+_LOWER = "abcdefghijklmnopqrstuvwxyz"
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def upper_text(c) -> Column:
+    """Upper-case letters; ASCII text takes a plain character map, other text full Unicode rules.
+
+    Both give the same result on ASCII; the map avoids Unicode case-mapping cost on the
+    ids and units that make up nearly all values.
+    """
+    c = col_of(c)
+    return F.when(F.length(c) == F.octet_length(c), F.translate(c, _LOWER, _UPPER)).otherwise(F.upper(c))
+
+
 def normalize_key(c) -> Column:
     """Trim spaces and upper-case: the normal form of ids and units."""
-    return F.upper(trim_spaces(c))
+    return upper_text(trim_spaces(c))
 
 
 def is_blank(c) -> Column:
@@ -56,7 +70,9 @@ def parse_utc_timestamp(c) -> Column:
     Impossible dates and times (February 30, hour 24, second 60) give NULL.
     """
     t = trim_spaces(c)
-    parts = [F.regexp_extract(t, TIMESTAMP_PATTERN, i).cast("int") for i in range(1, 7)]
+    # Once the pattern matched, the six fields are the pieces between - T : and Z.
+    pieces = F.split(t, "[-T:Z]")
+    parts = [F.get(pieces, i).cast("int") for i in range(6)]
     return F.when(
         t.rlike(TIMESTAMP_PATTERN),
         F.try_make_timestamp_ntz(*parts[:5], parts[5].cast("decimal(16,6)")),

@@ -39,10 +39,50 @@ def _clean(text: str) -> str:
         return text.encode("utf-8", "replace").decode("utf-8")
 
 
+class _Raw(str):
+    """The exact source text of a JSON number or NaN/Infinity token."""
+
+
+_LOADS = json.JSONDecoder(parse_float=_Raw, parse_int=_Raw, parse_constant=_Raw).decode
+
+
+def _text(value):
+    if value is None:
+        return None
+    if value is True:
+        return "true"
+    if value is False:
+        return "false"
+    return _clean(value)
+
+
+def read_object(line: str | None, keys) -> list | None:
+    """The values of ``keys`` as text for a line holding exactly one JSON object, else None.
+
+    Fast path: the C decoder, whose number and constant hooks keep the exact source text.
+    A nested object or array among ``keys`` needs its text as written, so such lines take
+    the exact scan of :func:`scan_object`.
+    """
+    if line is None:
+        return None
+    try:
+        obj = _LOADS(line)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(obj, dict):
+        return None
+    values = [obj.get(k) for k in keys]
+    if any(isinstance(v, (dict, list)) for v in values):
+        exact = scan_object(line)
+        return None if exact is None else [exact.get(k) for k in keys]
+    return [_text(v) for v in values]
+
+
 def scan_object(line: str | None) -> dict | None:
     """Return ``{key: text or None}`` for a line holding exactly one JSON object, else None.
 
-    Later repeats of a key win, as in Python's ``json``.
+    Every value keeps its JSON text as written; later repeats of a key win, as in Python's
+    ``json``.
     """
     if line is None:
         return None
@@ -99,11 +139,11 @@ def line_fields_udf(keys: tuple[str, ...], names: tuple[str, ...]):
     def parse_lines(lines: pd.Series) -> pd.DataFrame:
         rows = []
         for line in lines:
-            obj = scan_object(line)
-            if obj is None:
+            values = read_object(line, keys)
+            if values is None:
                 rows.append([None] * len(keys) + [False])
             else:
-                rows.append([obj.get(k) for k in keys] + [True])
+                rows.append(values + [True])
         return pd.DataFrame(rows, columns=list(names) + ["parse_ok"]).astype(
             {n: object for n in names} | {"parse_ok": bool}
         )

@@ -32,6 +32,7 @@ from curata.functions.columns import (
 from curata.operators.registry import assert_consistent, normalize_registry, site_lookup
 from curata.operators.typed import typed_records
 from curata.operators.versions import attach_winners
+from curata.session import materialize
 from curata.sources.envelopes import FIELDS, with_copy_id
 
 CURATED = "CURATED"
@@ -163,6 +164,10 @@ def classify(envelopes: DataFrame, sensors: DataFrame, contract: Contract = TELE
 
     ``sensors`` is the raw registry; it is normalised here, and a sensor mapped to two
     sites raises :class:`~curata.operators.registry.RegistryConflictError`.
+
+    Identical copies of a physical record are told apart by ``copy_id``. Envelopes read
+    with their stored row identity carry it; other input is numbered here once and
+    materialised, so the winner selection and the routing see the same numbers.
     """
     pairs = normalize_registry(sensors)
     if check_registry:
@@ -171,7 +176,10 @@ def classify(envelopes: DataFrame, sensors: DataFrame, contract: Contract = TELE
         F.col("sensor_id").alias("_reg_sensor"), F.col("site"), F.lit(True).alias("_registered")
     )
 
-    flagged = prekey_flags(typed_records(with_copy_id(envelopes)), contract)
+    if "copy_id" not in envelopes.columns:
+        # Number the rows once and keep the numbers: both branches below must see the same.
+        envelopes = materialize(with_copy_id(envelopes))
+    flagged = prekey_flags(typed_records(envelopes), contract)
     versions = attach_winners(flagged)
     # Only winners match the registry. The registry is a dimension: Catalyst broadcasts
     # it when its statistics are small, and otherwise adaptive execution splits the

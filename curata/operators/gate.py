@@ -17,7 +17,8 @@ from curata.contract import TELEMETRY, Contract
 from curata.functions.columns import coalesce_false, is_blank, normalize_key
 from curata.operators.candidates import candidate_stats, near_matches, qa_rows_of_candidates, candidate_values
 from curata.operators.governance import catalog_violations, check_lineage
-from curata.sources.envelopes import verify_record_counts
+from curata.session import materialize
+from curata.sources.envelopes import compare_record_counts, object_record_counts
 
 GATE_REASONS = (
     "AGREEMENT",
@@ -72,9 +73,12 @@ def metadata_failures(candidate_rows: DataFrame, catalog: DataFrame) -> DataFram
     return flagged.distinct()
 
 
-def integrity_failures(candidate_rows: DataFrame, records: DataFrame, lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Candidates whose batch has a manifest object that is short, long or missing."""
-    bad = verify_record_counts(records, lines, manifest).filter(F.col("status").isin("ROW_COUNT", "MISSING"))
+def integrity_failures(candidate_rows: DataFrame, counts: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Candidates whose batch has a manifest object that is short, long or missing.
+
+    ``counts`` holds the physical records per object (:func:`object_record_counts`).
+    """
+    bad = compare_record_counts(counts, manifest).filter(F.col("status").isin("ROW_COUNT", "MISSING"))
     bad_batches = bad.join(manifest.select("object_key", "batch_id"), "object_key").select("batch_id").distinct()
     return candidate_rows.select("candidate_id", "batch_id").distinct().join(bad_batches, "batch_id").select("candidate_id").distinct()
 
@@ -85,11 +89,18 @@ def release_gate(
     catalog: DataFrame,
     lineage: DataFrame,
     manifest: DataFrame,
-    records: DataFrame,
-    lines: DataFrame,
+    records: DataFrame | None = None,
+    lines: DataFrame | None = None,
     contract: Contract = TELEMETRY,
+    object_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """One decision row per candidate: decision, sorted distinct reasons, review eligibility."""
+    """One decision row per candidate: decision, sorted distinct reasons, review eligibility.
+
+    Input integrity compares the manifest with physical record counts per object, taken
+    from ``records`` and ``lines`` or given directly as ``object_counts``.
+    """
+    if object_counts is None:
+        object_counts = object_record_counts(records, lines)
     th = contract.thresholds
     stats = candidate_stats(candidate_rows, qa, contract)
     stat_reasons = stats.select(
@@ -108,7 +119,7 @@ def release_gate(
     tagged = [
         metadata_failures(candidate_rows, catalog).withColumn("reason", F.lit("METADATA")),
         check_lineage(ids, lineage).filter(~F.col("lineage_ok")).select("candidate_id").withColumn("reason", F.lit("LINEAGE")),
-        integrity_failures(candidate_rows, records, lines, manifest).withColumn("reason", F.lit("INPUT_INTEGRITY")),
+        integrity_failures(candidate_rows, object_counts, manifest).withColumn("reason", F.lit("INPUT_INTEGRITY")),
         stat_reasons.select("candidate_id", F.explode("r").alias("reason")),
     ]
     reasons = tagged[0]
@@ -156,8 +167,10 @@ def probe_gate(
     id (a disagreeing id when there is one, so agreement does not move). Every probe keeps
     the catalog row count equal to the copy's rows.
     """
-    base = release_gate(candidate_rows, qa, catalog, lineage, manifest, records, lines, contract)
-    passing = base.filter(F.col("decision") == "PASS").select("candidate_id")
+    counts = object_record_counts(records, lines)
+    base = release_gate(candidate_rows, qa, catalog, lineage, manifest, contract=contract, object_counts=counts)
+    # One row per passing candidate: computed once, then shared by every copy below.
+    passing = materialize(base.filter(F.col("decision") == "PASS").select("candidate_id"))
     probes = F.explode(F.array(*[F.lit(p) for p in PROBES])).alias("probe_id")
     pc = passing.select("candidate_id", probes)
     copy_id = F.concat(F.col("candidate_id"), F.lit("@"), F.col("probe_id"))
@@ -227,14 +240,11 @@ def probe_gate(
         "as_of",
         "fixture_version",
     )
-    # Observations are only counted per object; rename object keys so counts stay per copy.
-    obj_copy = man.select("object_key", F.concat(F.col("object_key"), F.lit("@"), F.col("_copy")).alias("_ck"))
-    rec_copy = records.select("source_object").join(
-        obj_copy.withColumnRenamed("object_key", "source_object"), "source_object"
-    ).select(F.col("_ck").alias("source_object"))
-    line_copy = lines.select("source_object").join(
-        obj_copy.withColumnRenamed("object_key", "source_object"), "source_object"
-    ).select(F.col("_ck").alias("source_object"))
+    # Per-object record counts follow the renamed object keys of each copy.
+    obj_copy = man.select(
+        F.col("object_key").alias("source_object"), F.concat(F.col("object_key"), F.lit("@"), F.col("_copy")).alias("_ck")
+    )
+    counts_copy = counts.join(obj_copy, "source_object").select(F.col("_ck").alias("source_object"), "actual_records")
 
     copy_counts = copy_rows.groupBy("candidate_id").agg(F.count(F.lit(1)).alias("_rows"))
     seg = F.split(F.col("dataset_id"), "/")
@@ -277,7 +287,9 @@ def probe_gate(
         ev.drop("outputs"), "_eid"
     ).select(*[c if c != "outputs" else "outputs" for c in lineage.columns])
 
-    decisions = release_gate(copy_rows, qa_copy, cat_copy, lin_copy, man_copy, rec_copy, line_copy, contract)
+    decisions = release_gate(
+        copy_rows, qa_copy, cat_copy, lin_copy, man_copy, contract=contract, object_counts=counts_copy
+    )
     parts = F.split(F.col("candidate_id"), "@")
     return decisions.select(
         parts.getItem(0).alias("candidate_id"), parts.getItem(1).alias("probe_id"), "decision", "reasons"

@@ -18,16 +18,22 @@ from curata.operators.curation import CurationOutputs
 from curata.operators.registry import normalize_registry, registry_site_conflicts
 from curata.operators.typed import TYPED_COLUMNS, typed_records
 from curata.operators.versions import rank_versions as rank_eligible
-from curata.session import materialize, read_table, read_with_row_identity
+from curata.session import materialize, read_table, read_with_row_identity, spread
 from curata.sources import envelopes as env
 
 
 def load_envelopes(spark: SparkSession, base: str) -> DataFrame:
-    """Envelopes of both observation tables, carrying each row's stored-position identity."""
-    return env.stage_envelopes(
-        read_with_row_identity(spark, base, "obs_records"),
-        read_with_row_identity(spark, base, "obs_lines"),
-        read_table(spark, base, "source_manifest"),
+    """Envelopes of both observation tables, carrying each row's stored-position identity.
+
+    The envelope table is materialised once: parsing the lines is the costliest step, and
+    curation reads the envelopes in two branches (winner selection and routing).
+    """
+    return materialize(
+        env.stage_envelopes(
+            spread(read_with_row_identity(spark, base, "obs_records")),
+            spread(read_with_row_identity(spark, base, "obs_lines")),
+            read_table(spark, base, "source_manifest"),
+        )
     )
 
 

@@ -24,6 +24,19 @@ def read_with_row_identity(spark: SparkSession, base: str, name: str) -> DataFra
     return df.withColumn("copy_id", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give an input with fewer partitions than the cluster's cores one partition per core.
+
+    Large inputs already have many more splits than cores and are returned unchanged, so the
+    round-robin shuffle is only paid where a few large row groups would otherwise leave most
+    cores idle during parsing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), if any."""
     found = spark.sparkContext.getCheckpointDir()
@@ -45,11 +58,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` so several outputs see the same rows.
+    """Compute ``df`` once, now, so several outputs see the same rows.
 
-    With a shared checkpoint folder this is a reliable checkpoint, which survives the loss
-    of executors; otherwise the rows are persisted to memory and disk.
+    With a shared checkpoint folder this is a reliable checkpoint, which cuts the lineage
+    and survives the loss of executors; otherwise the rows are persisted to memory and disk
+    (lost blocks are recomputed from the lineage).
     """
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept

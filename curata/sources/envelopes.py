@@ -144,7 +144,11 @@ def verify_record_counts(records: DataFrame, lines: DataFrame, manifest: DataFra
     Status is OK, ROW_COUNT (counts differ), MISSING (listed, no rows) or UNLISTED (rows,
     not listed). One full outer join on the exact key text.
     """
-    counts = object_record_counts(records, lines)
+    return compare_record_counts(object_record_counts(records, lines), manifest)
+
+
+def compare_record_counts(counts: DataFrame, manifest: DataFrame) -> DataFrame:
+    """:func:`verify_record_counts` from precomputed ``(source_object, actual_records)``."""
     expected = manifest.select(F.col("object_key"), F.col("records").alias("expected_records"))
     joined = expected.join(counts, expected.object_key == counts.source_object, "full_outer")
     listed = F.col("object_key").isNotNull()
