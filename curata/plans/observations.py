@@ -37,17 +37,40 @@ def load_envelopes(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def load_outputs(spark: SparkSession, base: str, contract: Contract = TELEMETRY) -> CurationOutputs:
-    return curation.curate(load_envelopes(spark, base), read_table(spark, base, "sensors"), contract)
+# Classified tables of this session, one per (application, tables folder, contract). A
+# curation run stages and classifies its input once; every report of the run reads it.
+_CLASSIFIED: dict = {}
+
+
+def _run_key(spark: SparkSession, base: str, contract: Contract) -> tuple:
+    return spark.sparkContext.applicationId, base.rstrip("/"), repr(contract)
 
 
 def load_classified(spark: SparkSession, base: str, contract: Contract = TELEMETRY) -> DataFrame:
-    return load_outputs(spark, base, contract).classified
+    """The classified records of the tables under ``base``, computed once per session.
+
+    The first call stages, classifies and materialises (a reliable checkpoint when
+    ``spark.checkpoint.dir`` is set); later calls reuse it. Call :func:`forget` after the
+    input tables change.
+    """
+    key = _run_key(spark, base, contract)
+    found = _CLASSIFIED.get(key)
+    if found is None:
+        found = materialize(curation.classify(load_envelopes(spark, base), read_table(spark, base, "sensors"), contract))
+        _CLASSIFIED[key] = found
+    return found
 
 
-def materialized_outputs(spark: SparkSession, base: str, contract: Contract = TELEMETRY) -> CurationOutputs:
-    """Curation with the classified rows cut from their lineage, for jobs that read several outputs."""
-    classified = materialize(load_classified(spark, base, contract))
+def forget(spark: SparkSession, base: str, contract: Contract = TELEMETRY) -> None:
+    """Drop the session's classified table of ``base`` so the next call recomputes it."""
+    found = _CLASSIFIED.pop(_run_key(spark, base, contract), None)
+    if found is not None:
+        found.unpersist()
+
+
+def load_outputs(spark: SparkSession, base: str, contract: Contract = TELEMETRY) -> CurationOutputs:
+    """The three outputs, all derived from the same classified rows."""
+    classified = load_classified(spark, base, contract)
     return CurationOutputs(
         classified=classified,
         curated=curation.curated_rows(classified),
@@ -56,6 +79,9 @@ def materialized_outputs(spark: SparkSession, base: str, contract: Contract = TE
     )
 
 
+materialized_outputs = load_outputs
+
+
 # ---------------------------------------------------------------- intake
 
 
