@@ -22,6 +22,17 @@ from curata.sources.objects import object_digests
 # Classification of each curation artifact.
 CLASSIFICATION = {"curated": "Internal", "quarantine": "restricted-staging", "duplicates": "restricted-staging"}
 FORMATS = {"curated": "parquet", "quarantine": "csv", "duplicates": "csv"}
+# Published candidate rows and release manifest rows, read back with fixed schemas so an
+# empty release (no candidate passed) reads as empty rather than failing.
+RELEASE_DATA_SCHEMA = (
+    "record_id string, sensor_id string, site string, event_time_utc timestamp_ntz, "
+    "ingest_time_utc timestamp_ntz, temperature_c decimal(8,2), is_late boolean, source_object string, "
+    "source_row bigint, source_sha256 string, candidate_id string"
+)
+MANIFEST_SCHEMA = (
+    "candidate_id string, rows bigint, digest string, bytes bigint, part_files bigint, "
+    "release_id string, published_at timestamp"
+)
 # Retention policy class of each artifact.
 RETENTION_CLASS = {
     "curated": "curated_candidate",
@@ -192,12 +203,12 @@ def publish_release(spark: SparkSession, candidates: DataFrame, decisions: DataF
         "published_at", F.lit(_dt.datetime.now(_dt.timezone.utc)).cast("timestamp")
     )
     manifest.coalesce(1).write.mode("errorifexists").json(f"{folder}/manifest")
-    return spark.read.json(f"{folder}/manifest")
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/manifest")
 
 
 def release_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Per published candidate: rows, content digest, bytes and part files, as stored."""
-    data = spark.read.parquet(f"{folder}/data")
+    data = spark.read.schema(RELEASE_DATA_SCHEMA).parquet(f"{folder}/data")
     digests = data.select("candidate_id", audit.row_numbers(data.select(*RELEASED_COLUMNS)).alias("h")).groupBy(
         "candidate_id"
     ).agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.sum("h").cast("decimal(38,0)").cast("string").alias("digest"))
@@ -216,7 +227,7 @@ def verify_release(spark: SparkSession, folder: str) -> DataFrame:
     Per candidate in the manifest: the data exists, and rows, digest and bytes match; a
     release without a manifest verifies nothing.
     """
-    manifest = spark.read.json(f"{folder}/manifest").select(
+    manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/manifest").select(
         "candidate_id",
         F.col("rows").alias("m_rows"),
         F.col("digest").alias("m_digest"),

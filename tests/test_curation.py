@@ -156,3 +156,27 @@ def test_outputs_partition_input_and_ignore_order(spark, sensors):
     b = curation.curate(shuffled, sensors)
     for x, y in ((a.curated, b.curated), (a.quarantine, b.quarantine), (a.duplicates, b.duplicates)):
         assert sorted(map(tuple, x.collect())) == sorted(map(tuple, y.collect()))
+
+
+def test_odd_tables_conserve_every_record(spark, data_dir):
+    import os
+
+    from curata.operators import audit
+    from curata.session import read_table, read_with_row_identity
+    from curata.sources import envelopes as env
+
+    base = os.path.join(data_dir, "odd")
+    envelopes = env.stage_envelopes(
+        read_with_row_identity(spark, base, "obs_records"),
+        read_with_row_identity(spark, base, "obs_lines"),
+        read_table(spark, base, "source_manifest"),
+    )
+    # The odd registry maps one sensor to two sites, which stops a real run; the check is
+    # skipped here to exercise routing on NULLs, copies and repeated keys.
+    classified = curation.classify(envelopes, read_table(spark, base, "sensors"), check_registry=False)
+    cur, q, d = curation.curated_rows(classified), curation.quarantine_ledger(classified), curation.duplicate_ledger(classified)
+    rec = audit.reconcile_counts(envelopes, cur, q, d).first()
+    assert rec.status == "CONSERVED"
+    part = audit.audit_partition(envelopes, cur, q, d).first()
+    assert (part.lost, part.invented, part.curated_repeated_ids) == (0, 0, 0)
+    assert audit.audit_winners(classified).count() == 0
