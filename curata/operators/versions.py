@@ -71,24 +71,61 @@ def attach_winners(flagged: DataFrame, eligible_flag: str = "key_eligible", key:
     return joined.withColumn("is_winner", F.coalesce(is_winner, F.lit(False))).drop("winner_copy_id")
 
 
-def rank_versions(eligible: DataFrame, key: str = "record_id_n") -> DataFrame:
+ORDER = ("ingest_ts", "source_object", "source_row", "copy_id")
+
+
+def _order_cols():
+    return [F.col("ingest_ts").desc(), F.col("source_object").asc(), F.col("source_row").asc(), F.col("copy_id").asc()]
+
+
+def rank_versions(eligible: DataFrame, key: str = "record_id_n", hot_threshold: int = 1_000_000) -> DataFrame:
     """All versions with ``version_rank`` 1, 2, ... and the winner's position on each.
 
-    The rank itself needs the ordered versions of an id side by side, so this uses one
-    window (one shuffle, one sort) whose functions share a single specification.
+    Ids with at most ``hot_threshold`` versions are ranked by a window over the id. Larger
+    ids -- at most rows / ``hot_threshold`` of them -- are ranked by a distributed sort
+    (:func:`distributed_rank`), so no single task sorts a hot id whole.
     """
-    order = [F.col("ingest_ts").desc(), F.col("source_object").asc(), F.col("source_row").asc(), F.col("copy_id").asc()]
-    w = Window.partitionBy(key).orderBy(*order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first = F.first(F.struct("source_object", "source_row", "source_sha256")).over(whole)
-    return eligible.select(
+    winners = winners_by_key(eligible, key).drop("winner_copy_id")
+    versions = eligible.select(key, *ORDER).join(winners, key)
+    hot_ids = winners.filter(F.col("n_versions") > hot_threshold).select(key).withColumn("_hot", F.lit(True))
+    # hot_ids holds at most rows / hot_threshold ids, so broadcasting it is bounded.
+    tagged = versions.join(F.broadcast(hot_ids), key, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
+    cold = tagged.filter(~F.col("_hot")).withColumn(
+        "version_rank", F.row_number().over(Window.partitionBy(key).orderBy(*_order_cols())).cast("bigint")
+    )
+    hot = distributed_rank(tagged.filter(F.col("_hot")), key)
+    cols = [
         key,
         "source_object",
         "source_row",
         "ingest_ts",
-        F.row_number().over(w).cast("bigint").alias("version_rank"),
-        F.count(F.lit(1)).over(whole).cast("bigint").alias("n_versions"),
-        first.source_object.alias("winner_source_object"),
-        first.source_row.alias("winner_source_row"),
-        first.source_sha256.alias("winner_source_sha256"),
-    )
+        "version_rank",
+        F.col("n_versions").cast("bigint").alias("n_versions"),
+        "winner_source_object",
+        "winner_source_row",
+        "winner_source_sha256",
+    ]
+    return cold.select(*cols).unionByName(hot.select(*cols))
+
+
+def distributed_rank(df: DataFrame, key: str) -> DataFrame:
+    """Rank rows within ``key`` by the version order without gathering a key in one task.
+
+    Rows are range-partitioned and sorted by (key, order); each row's position within its
+    partition comes from ``monotonically_increasing_id``, fixed by materialising once. A
+    table with one row per (partition, key) gives each key's offset in earlier partitions,
+    and rank = offset + position - first position in the partition + 1.
+    """
+    from curata.session import materialize
+
+    order = _order_cols()
+    placed = df.repartitionByRange(F.col(key), *order).sortWithinPartitions(F.col(key), *order)
+    placed = materialize(placed.withColumn("_pos", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_part", F.shiftright(F.col("_pos"), 33))
+    blocks = placed.groupBy("_part", key).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    ranked = placed.join(blocks.select("_part", key, "_first", "_before"), ["_part", key])
+    return ranked.withColumn(
+        "version_rank", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
+    ).drop("_pos", "_part", "_first", "_before")

@@ -180,3 +180,21 @@ def test_odd_tables_conserve_every_record(spark, data_dir):
     part = audit.audit_partition(envelopes, cur, q, d).first()
     assert (part.lost, part.invented, part.curated_repeated_ids) == (0, 0, 0)
     assert audit.audit_winners(classified).count() == 0
+
+
+def test_distributed_rank_equals_window_rank(spark, sensors):
+    from curata.operators.versions import rank_versions
+
+    # One made-up id with many versions over several partitions, plus small ids.
+    rows = [env(i, rid(1), ingest=f"2026-01-05T10:{i % 60:02d}:{(i * 7) % 60:02d}Z", obj=OBJ_A if i % 3 else OBJ_B) for i in range(1, 400)]
+    rows += [env(1000 + i, rid(2 + i % 5)) for i in range(20)]
+    c = curation.classify(spark.createDataFrame(rows, SCHEMA).repartition(5), sensors).filter("key_eligible")
+    window = rank_versions(c, hot_threshold=10**9)
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        split = rank_versions(c, hot_threshold=30)
+        assert sorted(map(tuple, split.collect())) == sorted(map(tuple, window.collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    ranks = sorted(r.version_rank for r in window.filter(F.col("record_id_n") == rid(1)).collect())
+    assert ranks == list(range(1, 400))
