@@ -159,7 +159,17 @@ def build_catalog(spark: SparkSession, base: str, steward: str = "data steward,
 
 def append_catalog(entries: DataFrame, catalog_path: str, as_of: str, digests: dict) -> None:
     """Append entries to the catalog table, filling the descriptive fields it requires."""
-    full = entries.select(
+    columns = F.transform(
+        "columns",
+        lambda c: F.struct(
+            c["name"].alias("name"),
+            c["type"].alias("type"),
+            F.concat(F.lit("Column "), c["name"]).alias("meaning"),
+            F.lit(None).cast("string").alias("unit"),
+            F.lit(True).alias("nullable"),
+        ),
+    )
+    full = entries.withColumn("columns", columns).select(
         "dataset_id",
         F.concat(F.lit("Curation output "), F.col("dataset_id")).alias("title"),
         F.lit("Curated temperature telemetry for release review").alias("purpose"),
@@ -175,7 +185,9 @@ def append_catalog(entries: DataFrame, catalog_path: str, as_of: str, digests: d
         F.lit(digests["code_sha256"]).alias("code_sha256"),
         F.lit("quality_report").alias("quality_report"),
         "row_count",
-        "retention_days",
+        "columns",
+        F.create_map(F.lit("retention_days"), F.col("retention_days").cast("string")).alias("retention"),
+        F.create_map(F.lit("produced_by"), F.lit("curation")).alias("provenance"),
     )
     full.write.mode("append").parquet(catalog_path)
 
@@ -269,3 +281,47 @@ def verify_published(spark: SparkSession, base: str) -> DataFrame:
     """Publish the gate-passing candidates, then verify the release as a consumer would."""
     folder, _ = publish_gate_passing(spark, base)
     return verify_release(spark, folder)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def write_staging(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write the envelope table and the per-object record-count check; return the mismatches."""
+    from curata.plans.observations import load_envelopes, verify_record_counts
+
+    load_envelopes(spark, base).write.mode("errorifexists").parquet(f"{out}/envelopes")
+    counts = verify_record_counts(spark, base)
+    counts.write.mode("errorifexists").parquet(f"{out}/record_counts")
+    return spark.read.parquet(f"{out}/record_counts").filter(F.col("status") != "OK")
+
+
+def write_quality(spark: SparkSession, base: str, out: str) -> None:
+    """Write the before-curation metric, funnel, defect-count and defect-sample tables."""
+    from curata.plans import observations as obs
+
+    sinks.write_results(obs.quality_metrics_before(spark, base), f"{out}/metrics", "csv", "errorifexists")
+    sinks.write_results(obs.funnel_counts(spark, base), f"{out}/funnel", "json", "errorifexists")
+    sinks.write_results(obs.defect_counts(spark, base), f"{out}/defect_counts", "csv", "errorifexists")
+    sinks.write_results(obs.defect_samples(spark, base), f"{out}/defect_samples", "csv", "errorifexists")
+
+
+def write_gate_decisions(spark: SparkSession, base: str, out: str) -> None:
+    """Write one gate decision row per candidate; nothing is published or altered."""
+    from curata.plans.releases import release_gate
+
+    release_gate(spark, base).write.mode("errorifexists").json(f"{out}/gate_decisions")
+
+
+def write_retention_plan(spark: SparkSession, base: str, out: str, now=None) -> None:
+    """Write the retention plan as a dry run; nothing is deleted."""
+    from curata.plans.releases import plan_retention
+
+    plan_retention(spark, base, now).write.mode("errorifexists").parquet(f"{out}/retention_plan")
+
+
+def record_run(spark: SparkSession, base: str, history_path: str, run_id: str, contract_sha256: str, code_sha256: str) -> None:
+    """Compute a curation run's audit row and append it to the run history table."""
+    from curata.plans.observations import run_record
+
+    append_run_record(run_record(spark, base, run_id, contract_sha256, code_sha256), history_path)

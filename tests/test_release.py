@@ -115,3 +115,28 @@ def test_downstream_closure_matches_brute_force(spark, sf001):
     got = {((r.upstream_namespace, r.upstream_name), (r.downstream_namespace, r.downstream_name)): r.hops
            for r in rel.lineage_downstream_closure(spark, sf001).collect()}
     assert got == want
+
+
+def test_written_reports_and_catalog_round_trip(spark, sf001):
+    import tempfile
+
+    from curata.operators.governance import validate_catalog
+    from curata.plans import jobs
+
+    out = tempfile.mkdtemp(prefix="reports-")
+    mismatches = jobs.write_staging(spark, sf001, out + "/staging")
+    assert set(r.status for r in mismatches.collect()) <= {"ROW_COUNT", "MISSING", "UNLISTED"}
+    jobs.write_quality(spark, sf001, out + "/quality")
+    assert spark.read.options(header=True).csv(out + "/quality/metrics").count() == 7
+    jobs.write_gate_decisions(spark, sf001, out + "/gate")
+    assert spark.read.json(out + "/gate/gate_decisions").count() == rel.release_gate(spark, sf001).count()
+    jobs.write_retention_plan(spark, sf001, out + "/retention")
+    entries = jobs.build_catalog(spark, sf001)
+    jobs.append_catalog(entries, out + "/catalog", "2026-02-09T00:00:00Z",
+                        {k: "a" * 64 for k in ("input_manifest_sha256", "contract_sha256", "code_sha256")})
+    catalog = spark.read.parquet(out + "/catalog")
+    assert catalog.count() == 3
+    assert validate_catalog(catalog).count() == 0
+    jobs.record_run(spark, sf001, out + "/runs", "run-1", "a" * 64, "b" * 64)
+    jobs.record_run(spark, sf001, out + "/runs", "run-2", "a" * 64, "b" * 64)
+    assert spark.read.parquet(out + "/runs").select("status").distinct().collect()[0].status == "CONSERVED"
