@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -38,11 +39,21 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), if any."""
-    found = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), if any.
+
+    In local mode (one machine, so every executor sees the local file system) an unset
+    folder is replaced by a fresh temporary one; on a cluster an unset folder stays unset.
+    """
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if found:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(found)
         return found
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="curata-checkpoints-"))
+        return sc.getCheckpointDir()
+    return None
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
