@@ -83,3 +83,10 @@ class Contract:
 
 # The telemetry contract: ids are R and ten digits.
 TELEMETRY = Contract()
+
+
+def contract_cutoff(contract: Contract):
+    """The cutoff as a zone-less timestamp literal, independent of any time zone setting."""
+    from pyspark.sql import functions as F
+
+    return F.lit(contract.as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")

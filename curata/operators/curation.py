@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curata.contract import PREKEY_RULES, ROW_RULES, TELEMETRY, Contract
+from curata.contract import PREKEY_RULES, ROW_RULES, TELEMETRY, Contract, contract_cutoff
 from curata.functions.columns import (
     coalesce_false,
     is_blank,
@@ -114,7 +114,7 @@ def prekey_flags(typed: DataFrame, contract: Contract = TELEMETRY) -> DataFrame:
 
 def measure_columns(contract: Contract = TELEMETRY) -> dict:
     """Celsius, lag and the lateness flags, from typed values (never NULL flags)."""
-    as_of = F.lit(contract.as_of).cast("timestamp_ntz")
+    as_of = contract_cutoff(contract)
     both = F.col("event_ts").isNotNull() & F.col("ingest_ts").isNotNull()
     chrono = coalesce_false(
         both & (F.col("event_ts") <= F.col("ingest_ts")) & (F.col("ingest_ts") <= as_of)
@@ -141,7 +141,7 @@ def row_rule_flags(contract: Contract = TELEMETRY) -> dict:
     in_range = F.col("celsius").between(F.lit(contract.min_celsius), F.lit(contract.max_celsius))
     fails_range = ~fails_numeric & ~fails_unit & ~coalesce_false(in_range)
     both = F.col("event_ts").isNotNull() & F.col("ingest_ts").isNotNull()
-    as_of = F.lit(contract.as_of).cast("timestamp_ntz")
+    as_of = contract_cutoff(contract)
     ordered = (F.col("event_ts") <= F.col("ingest_ts")) & (F.col("ingest_ts") <= as_of)
     return {
         "fails_required": fails_required,

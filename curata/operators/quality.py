@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curata.contract import TELEMETRY, Contract
+from curata.contract import TELEMETRY, Contract, contract_cutoff
 from curata.functions.columns import coalesce_false, is_blank, normalize_key, seconds_between
 from curata.operators.registry import normalize_registry
 
@@ -197,7 +197,7 @@ def flags_after(candidates: DataFrame, sensors: DataFrame, contract: Contract =
     )
     joined = rows.join(registered, F.col("sensor_id_n") == F.col("_reg"), "left")
     ev, ing, temp = F.col("event_time_utc"), F.col("ingest_time_utc"), F.col("temperature_c")
-    as_of = F.lit(contract.as_of).cast("timestamp_ntz")
+    as_of = contract_cutoff(contract)
     both = ev.isNotNull() & ing.isNotNull()
     chrono = coalesce_false(both & (ev <= ing) & (ing <= as_of))
     lag = seconds_between(ev, ing)

@@ -15,17 +15,15 @@ adaptive execution splits when one id is skewed.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_EPOCH = _dt.datetime(1970, 1, 1)
-
 
-def order_struct(prefix: str = "") -> F.Column:
+def order_struct() -> F.Column:
     """The version order as one comparable struct; the smallest struct wins."""
-    newest_first = -F.timestamp_diff("SECOND", F.lit(_EPOCH), F.col("ingest_ts"))
+    # Seconds since a zone-less epoch; both sides are zone-less, so no time zone applies.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    newest_first = -F.timestamp_diff("SECOND", epoch, F.col("ingest_ts"))
     return F.struct(
         newest_first.alias("neg_ingest"),
         F.col("source_object").alias("source_object"),
