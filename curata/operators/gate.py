@@ -287,8 +287,11 @@ def probe_gate(
         ev.drop("outputs"), "_eid"
     ).select(*[c if c != "outputs" else "outputs" for c in lineage.columns])
 
+    # Each copied input is read several times by the gate; compute each once. Their size is
+    # bounded by the passing candidates' own rows, QA rows and metadata, times eight probes.
+    copies = [materialize(df) for df in (copy_rows, qa_copy, cat_copy, lin_copy, man_copy, counts_copy)]
     decisions = release_gate(
-        copy_rows, qa_copy, cat_copy, lin_copy, man_copy, contract=contract, object_counts=counts_copy
+        copies[0], copies[1], copies[2], copies[3], copies[4], contract=contract, object_counts=copies[5]
     )
     parts = F.split(F.col("candidate_id"), "@")
     return decisions.select(
