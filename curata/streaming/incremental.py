@@ -123,12 +123,10 @@ class IncrementalCuration:
 
         self.commit_envelopes(stage_envelopes(pending(records), pending(lines), manifest), batch)
 
-    def committed_tags(self) -> set:
-        """Tags of committed runs (one per batch or stream epoch; a short list)."""
+    def is_committed(self, tag: str) -> bool:
+        """Whether a run with this tag (a batch id or stream epoch) was committed."""
         commits = self._commits()
-        if commits is None:
-            return set()
-        return {r["batch_id"] for r in commits.select("batch_id").distinct().collect()}
+        return commits is not None and not commits.filter(F.col("batch_id") == tag).isEmpty()
 
     def commit_envelopes(self, new: DataFrame, tag: str) -> None:
         """Merge envelopes (with ``copy_id``), write state, changes and counts, then commit.

@@ -53,7 +53,7 @@ def start_curation(
 
     def merge(batch: DataFrame, epoch: int) -> None:
         tag = f"epoch-{epoch}"
-        if tag in state.committed_tags():
+        if state.is_committed(tag):
             return
         state.commit_envelopes(batch, tag)
 
