@@ -121,25 +121,35 @@ def qa_ids(candidates: DataFrame, qa: DataFrame) -> DataFrame:
 def qa_disagreements(candidates: DataFrame, qa: DataFrame, contract: Contract = TELEMETRY) -> DataFrame:
     """Every QA-by-candidate pair that fails to agree, repeated rows giving repeated pairs.
 
-    Identical rows are counted first, so the join meets each distinct value pair once and
-    the result repeats it by the product of the counts.
+    The test runs once per distinct (value, reference) pair of an id; the failing pairs are
+    then joined back to the rows on each side (NULL-safe), so repeats come out of ordinary
+    joins instead of being built in one row.
     """
-    c = candidate_values(candidates).groupBy("candidate_id", "id_n", "temperature_c").agg(F.count(F.lit(1)).alias("n_c"))
-    q = (
-        qa_rows_of_candidates(candidates, qa)
-        .filter(F.col("id_n").isNotNull())
-        .groupBy("candidate_id", "id_n", "reference_c")
-        .agg(F.count(F.lit(1)).alias("n_q"))
-    )
+    keys = ["candidate_id", "id_n"]
+    c_rows = candidate_values(candidates)
+    q_rows = qa_rows_of_candidates(candidates, qa).filter(F.col("id_n").isNotNull())
+    c_vals = c_rows.select(*keys, "temperature_c").distinct()
+    q_vals = q_rows.select(*keys, "reference_c").distinct()
     diff = F.abs(F.col("temperature_c") - F.col("reference_c")).cast("decimal(9,2)")
-    bad = c.join(q, ["candidate_id", "id_n"]).filter(diff.isNull() | (diff > _tolerance(contract)))
-    repeated = bad.withColumn("_n", F.explode(F.array_repeat(F.lit(1), (F.col("n_c") * F.col("n_q")).cast("int"))))
-    return repeated.select(
+    bad = c_vals.join(q_vals, keys).filter(diff.isNull() | (diff > _tolerance(contract)))
+    with_c = bad.alias("b").join(
+        c_rows.alias("c"),
+        (F.col("b.candidate_id") == F.col("c.candidate_id"))
+        & (F.col("b.id_n") == F.col("c.id_n"))
+        & F.col("b.temperature_c").eqNullSafe(F.col("c.temperature_c")),
+    ).select("b.candidate_id", "b.id_n", "b.temperature_c", "b.reference_c")
+    pairs = with_c.alias("p").join(
+        q_rows.alias("q"),
+        (F.col("p.candidate_id") == F.col("q.candidate_id"))
+        & (F.col("p.id_n") == F.col("q.id_n"))
+        & F.col("p.reference_c").eqNullSafe(F.col("q.reference_c")),
+    ).select("p.candidate_id", "p.id_n", "p.temperature_c", "p.reference_c")
+    return pairs.select(
         "candidate_id",
         F.col("id_n").alias("record_id"),
         "temperature_c",
         "reference_c",
-        diff.alias("abs_diff"),
+        F.abs(F.col("temperature_c") - F.col("reference_c")).cast("decimal(9,2)").alias("abs_diff"),
     )
 
 
