@@ -68,14 +68,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
     """Compute ``df`` once, now, so several outputs see the same rows.
 
     With a shared checkpoint folder this is a reliable checkpoint, which cuts the lineage
     and survives the loss of executors; otherwise the rows are persisted to memory and disk
-    (lost blocks are recomputed from the lineage).
+    (lost blocks are recomputed from the lineage). ``reliable=False`` always persists: for
+    intermediates whose lineage is deterministic and cheap to replay.
     """
-    if checkpoint_dir(df.sparkSession):
+    if reliable and checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
