@@ -342,6 +342,28 @@ def quality_by_site(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def sensor_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Per sensor used by winners: winners, invalid readings, bad chronology, late arrivals.
+
+    Finds faulty or misconfigured sensors. Blank sensor ids form one NULL group; a sensor
+    carrying a large share of rows is combined map-side before the shuffle.
+    """
+    from curata.functions.columns import is_blank
+
+    w = load_classified(spark, base).filter(F.col("is_winner"))
+    sid = F.when(~is_blank("sensor_id_n"), F.col("sensor_id_n"))
+    invalid = F.col("fails_numeric") | F.col("fails_unit") | F.col("fails_range")
+    return w.groupBy(sid.alias("sensor_id")).agg(
+        F.first("site", ignorenulls=True).alias("site"),
+        F.max(F.col("sensor_known").cast("int")).cast("boolean").alias("registered"),
+        F.count(F.lit(1)).cast("bigint").alias("winners"),
+        F.count_if(invalid).cast("bigint").alias("invalid_readings"),
+        F.count_if(~F.col("chronology_valid")).cast("bigint").alias("bad_chronology"),
+        F.count_if(F.col("is_late")).cast("bigint").alias("late"),
+        F.max("lag_seconds").cast("bigint").alias("max_lag_seconds"),
+    )
+
+
 def dispositions_summary(spark: SparkSession, base: str) -> DataFrame:
     """Retained, rejected and duplicate shares, and conservation."""
     return audit.dispositions_summary(load_classified(spark, base))

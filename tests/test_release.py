@@ -140,3 +140,16 @@ def test_written_reports_and_catalog_round_trip(spark, sf001):
     jobs.record_run(spark, sf001, out + "/runs", "run-1", "a" * 64, "b" * 64)
     jobs.record_run(spark, sf001, out + "/runs", "run-2", "a" * 64, "b" * 64)
     assert spark.read.parquet(out + "/runs").select("status").distinct().collect()[0].status == "CONSERVED"
+
+
+def test_sensor_quality_adds_up_to_the_winner_metrics(spark, sf001):
+    from curata.plans import observations as obs
+
+    per_sensor = obs.sensor_quality(spark, sf001).collect()
+    metrics = {m.rule_id: m for m in obs.quality_metrics_before(spark, sf001).collect()}
+    winners = metrics["Q_VALUE_VALIDITY"].denominator
+    assert sum(r.winners for r in per_sensor) == winners
+    assert sum(r.invalid_readings for r in per_sensor) == winners - metrics["Q_VALUE_VALIDITY"].numerator
+    assert sum(r.bad_chronology for r in per_sensor) == winners - metrics["Q_TEMPORAL_CONSISTENCY"].numerator
+    unknown = sum(r.winners for r in per_sensor if not r.registered)
+    assert unknown == winners - metrics["Q_REFERENTIAL_CONSISTENCY"].numerator
