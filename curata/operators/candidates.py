@@ -210,7 +210,7 @@ def candidate_stats(candidates: DataFrame, qa: DataFrame, contract: Contract = T
 
 
 def residual_quality(candidates: DataFrame, flags: DataFrame, qa: DataFrame, contract: Contract = TELEMETRY) -> DataFrame:
-    """Row-level QA coverage and agreement and the share of timely rows, with a verdict.
+    """Row-level QA coverage and agreement and the share of timely rows, with a pass flag.
 
     ``flags`` is :func:`curata.operators.quality.flags_after` of the same candidates.
     """

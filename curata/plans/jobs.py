@@ -62,8 +62,8 @@ def run_curation(spark: SparkSession, base: str, out: str, contract: Contract =
 def read_outputs(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The curated table and both ledgers as written by :func:`run_curation`."""
     curated = spark.read.parquet(f"{out}/curated")
-    q_schema = _ledger_schema(spark, curation.QUARANTINE_COLUMNS, {"source_row": "bigint"})
-    d_schema = _ledger_schema(spark, curation.DUPLICATE_COLUMNS, {"source_row": "bigint", "winner_source_row": "bigint"})
+    q_schema = _ledger_schema(curation.QUARANTINE_COLUMNS, {"source_row": "bigint"})
+    d_schema = _ledger_schema(curation.DUPLICATE_COLUMNS, {"source_row": "bigint", "winner_source_row": "bigint"})
     return (
         curated,
         sinks.read_ledger(spark, f"{out}/quarantine", q_schema),
@@ -71,7 +71,7 @@ def read_outputs(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame, D
     )
 
 
-def _ledger_schema(spark, columns, types):
+def _ledger_schema(columns, types):
     from pyspark.sql import types as T
 
     return T.StructType(

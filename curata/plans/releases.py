@@ -88,7 +88,7 @@ def residual_lateness(spark: SparkSession, base: str) -> DataFrame:
 
 
 def residual_quality(spark: SparkSession, base: str) -> DataFrame:
-    """Row-level QA coverage, agreement and timely share of each candidate, with a verdict."""
+    """Row-level QA coverage, agreement and timely share of each candidate, with a pass flag."""
     c = _candidates(spark, base)
     f = quality.flags_after(c, read_table(spark, base, "sensors"))
     return cand.residual_quality(c, f, read_table(spark, base, "qa_samples"))
