@@ -9,11 +9,16 @@ recomputation.
 
 Storage, under a state folder on a shared file system:
 
-* ``state/v=<n>/`` -- the classified state after commit ``n`` (Parquet);
-* ``commits/n=<n>/`` -- one JSON row per committed object, written **after** the state.
+* ``state/v=<n>/bucket=<b>/`` -- the classified rows of key bucket ``b`` as rewritten by
+  commit ``n`` (Parquet). A bucket holds whole business ids (a hash of the id, or of the
+  physical key for stage-1 rejects), so a batch rewrites only the buckets it touches and the
+  work per batch follows the batch, not the standing state;
+* ``buckets/n=<n>/`` -- the buckets commit ``n`` rewrote;
+* ``commits/n=<n>/`` -- one JSON row per committed object, written **last**.
 
 A commit exists only once its rows are written (Spark's job commit is atomic), so a stop at
-any point leaves the last committed state, and a rerun skips committed objects.
+any point leaves the last committed state, and a rerun skips committed objects. The state
+is, per bucket, the rows of the latest committed version that wrote it.
 """
 
 from __future__ import annotations
@@ -25,10 +30,23 @@ from pyspark.sql.utils import AnalysisException
 from curata.contract import TELEMETRY, Contract
 from curata.operators import curation
 from curata.operators.registry import assert_consistent, normalize_registry
+from curata.operators.typed import typed_records
 from curata.sources.envelopes import stage_envelopes
 from curata.streaming.merge import merge_batch
 
 BATCH_PATTERN = r"landing/([^/]+)/"
+DEFAULT_BUCKETS = 64
+
+
+def state_key() -> F.Column:
+    """The key that keeps a business id's versions together: the id, or the physical key."""
+    return F.when(F.col("key_eligible"), F.col("record_id_n")).otherwise(
+        F.concat(F.lit("\u0000"), F.col("source_object"), F.lit("\u0000"), F.col("source_row").cast("string"))
+    )
+
+
+def bucket_of(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(state_key()), F.lit(buckets)).cast("int")
 
 
 def batch_of(object_col) -> F.Column:
@@ -39,11 +57,19 @@ def batch_of(object_col) -> F.Column:
 class IncrementalCuration:
     """Curation state kept in ``state_dir``, advanced one batch of objects at a time."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, sensors: DataFrame, contract: Contract = TELEMETRY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        sensors: DataFrame,
+        contract: Contract = TELEMETRY,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         self.spark = spark
         self.root = state_dir.rstrip("/")
         self.sensors = sensors
         self.contract = contract
+        self.buckets = buckets
         assert_consistent(normalize_registry(sensors))
 
     # ------------------------------------------------------------ storage
@@ -65,11 +91,31 @@ class IncrementalCuration:
         commits = self._commits()
         return None if commits is None else commits.select("source_object").distinct()
 
-    def state(self) -> DataFrame | None:
+    def _bucket_versions(self, only: list | None = None) -> dict:
+        """Bucket -> version of its latest committed rewrite (at most one row per bucket)."""
         n = self.last_commit()
         if n is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/state/v={n}")
+            return {}
+        written = self.spark.read.json(f"{self.root}/buckets").filter(F.col("n") <= n)
+        if only is not None:
+            written = written.filter(F.col("bucket").isin(only))
+        rows = written.groupBy("bucket").agg(F.max("n").alias("n")).collect()
+        return {int(r["bucket"]): int(r["n"]) for r in rows}
+
+    def state(self, only: list | None = None) -> DataFrame | None:
+        """The committed classified state, or only the given buckets of it."""
+        versions = self._bucket_versions(only)
+        if not versions:
+            return None if only is None or self.last_commit() is None else self._empty_state()
+        paths = [f"{self.root}/state/v={v}/bucket={b}" for b, v in sorted(versions.items())]
+        df = self.spark.read.option("basePath", f"{self.root}/state").parquet(*paths)
+        return df.drop("v", "bucket")
+
+    def _empty_state(self) -> DataFrame:
+        any_version = self._bucket_versions()
+        b, v = next(iter(any_version.items()))
+        df = self.spark.read.option("basePath", f"{self.root}/state").parquet(f"{self.root}/state/v={v}/bucket={b}")
+        return df.drop("v", "bucket").limit(0)
 
     # ------------------------------------------------------------ outputs
 
@@ -140,8 +186,16 @@ class IncrementalCuration:
         if new.isEmpty():
             return
         n = (self.last_commit() or 0) + 1
-        merged = merge_batch(self.state(), new, self.sensors, self.contract)
-        merged.state.write.mode("overwrite").parquet(f"{self.root}/state/v={n}")
+        keyed = curation.prekey_flags(typed_records(new), self.contract).select(bucket_of(self.buckets).alias("b"))
+        touched = [int(r["b"]) for r in keyed.distinct().collect()]  # at most ``buckets`` values
+        old = self.state(only=touched) if self.last_commit() is not None else None
+        merged = merge_batch(old, new, self.sensors, self.contract)
+        merged.state.withColumn("bucket", bucket_of(self.buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{self.root}/state/v={n}"
+        )
+        self.spark.createDataFrame([(n, b) for b in touched], "n int, bucket int").coalesce(1).write.mode(
+            "overwrite"
+        ).json(f"{self.root}/buckets/n={n}")
         self._write_changes(merged, n)
         delta = defects.defect_counts(defects.defect_rows(merged.added)).unionByName(
             defects.defect_counts(defects.defect_rows(merged.removed)).withColumn(
