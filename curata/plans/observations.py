@@ -269,11 +269,15 @@ def lateness_by_object(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_key_uniqueness(spark: SparkSession, base: str) -> DataFrame:
-    """Estimated distinct ids per object from a mergeable sketch (HyperLogLog++)."""
+    """Estimated distinct ids per object from a mergeable sketch (HyperLogLog++).
+
+    Relative standard error 0.57% (2^15 registers, about 24 KB of sketch per object), so
+    the 3% bound holds at five standard errors.
+    """
     e = load_classified(spark, base).filter(F.col("key_eligible"))
     g = e.groupBy("source_object").agg(
         F.count(F.lit(1)).cast("bigint").alias("records"),
-        F.approx_count_distinct("record_id_n", 0.01).cast("bigint").alias("approx_distinct_ids"),
+        F.approx_count_distinct("record_id_n", 0.008).cast("bigint").alias("approx_distinct_ids"),
     )
     return g.withColumn("approx_uniqueness", F.col("approx_distinct_ids") / F.col("records"))
 
