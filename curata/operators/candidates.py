@@ -271,3 +271,35 @@ def privacy_scan(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy("candidate_id").agg(
         F.sum(present).cast("bigint").alias("string_values"), F.sum(at_sign).cast("bigint").alias("at_sign_values")
     )
+
+
+def qa_agreement_by_batch(candidates: DataFrame, qa: DataFrame, contract: Contract = TELEMETRY) -> DataFrame:
+    """Per batch: QA rows, candidates, matched and agreeing (candidate, id) pairs, and QA ids
+    that disagree in every candidate holding them -- suspects for a bad QA sample rather than
+    a bad candidate.
+    """
+    matches = reference_matches(candidates, qa, contract).join(candidate_batches(candidates), "candidate_id")
+    per_id = matches.groupBy("batch_id", "record_id").agg(
+        F.count(F.lit(1)).alias("holders"), count_if(F.col("agrees")).alias("agreeing_holders")
+    )
+    per_batch_ids = per_id.groupBy("batch_id").agg(
+        F.sum("holders").cast("bigint").alias("matched_pairs"),
+        F.sum("agreeing_holders").cast("bigint").alias("agreeing_pairs"),
+        count_if(F.col("agreeing_holders") == 0).alias("ids_disagreeing_everywhere"),
+    )
+    batches = candidate_batches(candidates).groupBy("batch_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("candidates")
+    )
+    qa_rows = qa.groupBy("batch_id").agg(F.count(F.lit(1)).cast("bigint").alias("qa_rows"))
+    out = batches.join(qa_rows, "batch_id", "left").join(per_batch_ids, "batch_id", "left").fillna(
+        0, ["qa_rows", "matched_pairs", "agreeing_pairs", "ids_disagreeing_everywhere"]
+    )
+    return out.select(
+        "batch_id",
+        "candidates",
+        "qa_rows",
+        "matched_pairs",
+        "agreeing_pairs",
+        F.when(F.col("matched_pairs") > 0, F.col("agreeing_pairs") / F.col("matched_pairs")).alias("agreement"),
+        "ids_disagreeing_everywhere",
+    )

@@ -76,6 +76,11 @@ def qa_disagreements(spark: SparkSession, base: str) -> DataFrame:
     return cand.qa_disagreements(_candidates(spark, base), read_table(spark, base, "qa_samples"))
 
 
+def qa_agreement_by_batch(spark: SparkSession, base: str) -> DataFrame:
+    """QA agreement per batch across its candidates, with ids that disagree everywhere."""
+    return cand.qa_agreement_by_batch(_candidates(spark, base), read_table(spark, base, "qa_samples"))
+
+
 def candidate_stats(spark: SparkSession, base: str) -> DataFrame:
     """The eleven release statistics of every candidate."""
     return cand.candidate_stats(_candidates(spark, base), read_table(spark, base, "qa_samples"))

@@ -153,3 +153,12 @@ def test_sensor_quality_adds_up_to_the_winner_metrics(spark, sf001):
     assert sum(r.bad_chronology for r in per_sensor) == winners - metrics["Q_TEMPORAL_CONSISTENCY"].numerator
     unknown = sum(r.winners for r in per_sensor if not r.registered)
     assert unknown == winners - metrics["Q_REFERENTIAL_CONSISTENCY"].numerator
+
+
+def test_qa_agreement_by_batch_matches_reference_matches(spark, sf001):
+    matches = rel.reference_matches(spark, sf001).collect()
+    per_batch = rel.qa_agreement_by_batch(spark, sf001).collect()
+    assert sum(r.matched_pairs for r in per_batch) == len(matches)
+    assert sum(r.agreeing_pairs for r in per_batch) == sum(1 for m in matches if m.agrees)
+    for r in per_batch:
+        assert 0 <= r.ids_disagreeing_everywhere <= r.matched_pairs
