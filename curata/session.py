@@ -26,14 +26,15 @@ def read_with_row_identity(spark: SparkSession, base: str, name: str) -> DataFra
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give an input with fewer partitions than the cluster's cores one partition per core.
+    """Spread an input read as very few splits over the cluster's cores.
 
-    Large inputs already have many more splits than cores and are returned unchanged, so the
-    round-robin shuffle is only paid where a few large row groups would otherwise leave most
-    cores idle during parsing.
+    Only when fewer than a quarter of the cores would get a split (a few large row groups
+    leaving most cores idle during parsing) is the input round-robined, once, to one
+    partition per core. Inputs with more splits are returned unchanged, so large inputs
+    never pay the extra shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * 4 < cores:
         return df.repartition(cores)
     return df
 
