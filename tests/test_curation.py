@@ -198,3 +198,13 @@ def test_distributed_rank_equals_window_rank(spark, sensors):
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     ranks = sorted(r.version_rank for r in window.filter(F.col("record_id_n") == rid(1)).collect())
     assert ranks == list(range(1, 400))
+
+
+def test_empty_json_object_parses_but_fails_key_and_ingest(spark, sensors):
+    from curata.sources import envelopes as env
+
+    lines = spark.createDataFrame([("s3://t/b.jsonl", 1, "{}"), ("s3://t/b.jsonl", 2, "")], "source_object string, source_row bigint, line string")
+    records = spark.createDataFrame([], "source_object string, source_row bigint, " + ", ".join(f"{f} string" for f in env.FIELDS))
+    manifest = spark.createDataFrame([], "object_key string, sha256 string")
+    got = {r.source_row: r.all_reasons for r in curation.classify(env.stage_envelopes(records, lines, manifest), sensors).collect()}
+    assert got == {1: "KEY;INGEST_PARSE", 2: "PARSE;KEY;INGEST_PARSE"}

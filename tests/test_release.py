@@ -162,3 +162,65 @@ def test_qa_agreement_by_batch_matches_reference_matches(spark, sf001):
     assert sum(r.agreeing_pairs for r in per_batch) == sum(1 for m in matches if m.agrees)
     for r in per_batch:
         assert 0 <= r.ids_disagreeing_everywhere <= r.matched_pairs
+
+
+def _gate_world(spark):
+    """A made-up world of three candidates in two batches, with catalog, lineage and manifest."""
+    import datetime as dt
+    from decimal import Decimal
+
+    t = dt.datetime(2026, 1, 5, 10, 0, 0)
+    rows = []
+    for cid, batch in (("c-ok", "b1"), ("c-agree", "b1"), ("c-input", "b2")):
+        for i in range(1, 21):
+            temp = Decimal("20.00")
+            if cid == "c-agree" and i <= 2:
+                temp = Decimal("25.00")  # two of twenty QA ids disagree: agreement 0.90
+            rows.append((cid, batch, f"R{i:010d}", "S1", "site-1", t, t, temp, False, f"s3://x/landing/{batch}/a.csv", i, "a" * 64))
+    schema = (
+        "candidate_id string, batch_id string, record_id string, sensor_id string, site string, "
+        "event_time_utc timestamp_ntz, ingest_time_utc timestamp_ntz, temperature_c decimal(8,2), is_late boolean, "
+        "source_object string, source_row bigint, source_sha256 string"
+    )
+    candidates = spark.createDataFrame(rows, schema)
+    qa = spark.createDataFrame(
+        [(f"R{i:010d}", b, Decimal("20.00")) for b in ("b1", "b2") for i in range(1, 21)],
+        "record_id string, batch_id string, reference_c decimal(8,2)",
+    )
+    cols = [("record_id", "string", "id", None, False)]
+    cat_schema = (
+        "dataset_id string, title string, purpose string, owner string, steward string, classification string, "
+        "allowed_use string, location string, schema_version string, as_of string, input_manifest_sha256 string, "
+        "contract_sha256 string, code_sha256 string, quality_report string, row_count bigint, "
+        "columns array<struct<name:string,type:string,meaning:string,unit:string,nullable:boolean>>, "
+        "retention map<string,string>, provenance map<string,string>"
+    )
+    catalog = spark.createDataFrame(
+        [(c, "t", "p", "o", "s", "Internal", "u", "l", "1", "2026-02-09T00:00:00Z", "a" * 64, "b" * 64, "c" * 64, "q", 20, cols, {}, {})
+         for c in ("c-ok", "c-agree", "c-input")],
+        cat_schema,
+    )
+    out_schema = "array<struct<namespace:string,name:string,row_count:bigint,sha256:string>>"
+    events = [
+        ("COMPLETE", t, "p", f"run-{c}", ("ns", "curate"), [("ns", "env")], [("ns", n, 1, "x") for n in (c, c + "/quarantine", c + "/duplicates")])
+        for c in ("c-ok", "c-agree", "c-input")
+    ]
+    lineage = spark.createDataFrame(
+        events,
+        "event_type string, event_time timestamp, producer string, run_id string, job struct<namespace:string,name:string>, "
+        f"inputs array<struct<namespace:string,name:string>>, outputs {out_schema}",
+    )
+    manifest = spark.createDataFrame(
+        [("s3://x/landing/b1/a.csv", "b1", "CSV", 2, 1, "a" * 64, "", ""), ("s3://x/landing/b2/a.csv", "b2", "CSV", 3, 1, "a" * 64, "", "")],
+        "object_key string, batch_id string, format string, records bigint, bytes bigint, sha256 string, as_of string, fixture_version string",
+    )
+    counts = spark.createDataFrame([("s3://x/landing/b1/a.csv", 2), ("s3://x/landing/b2/a.csv", 2)], "source_object string, actual_records bigint")
+    return candidates, qa, catalog, lineage, manifest, counts
+
+
+def test_gate_reasons_on_a_made_up_world(spark):
+    from curata.operators import gate
+
+    candidates, qa, catalog, lineage, manifest, counts = _gate_world(spark)
+    got = {r.candidate_id: list(r.reasons) for r in gate.release_gate(candidates, qa, catalog, lineage, manifest, object_counts=counts).collect()}
+    assert got == {"c-ok": [], "c-agree": ["AGREEMENT"], "c-input": ["INPUT_INTEGRITY"]}
