@@ -202,6 +202,45 @@ def catalog_missing_entries(lineage: DataFrame, catalog: DataFrame) -> DataFrame
     )
 
 
+def run_events(
+    spark,
+    run_id: str,
+    job: tuple,
+    inputs: list,
+    outputs: DataFrame,
+    started_at,
+    completed_at,
+    producer: str = "curata",
+) -> DataFrame:
+    """A run's paired START and COMPLETE events, in the lineage table's shape.
+
+    ``outputs`` has ``namespace``, ``name``, ``row_count`` and ``sha256`` per written
+    dataset (one row each); it is collected into the COMPLETE event's output list.
+    """
+    out_list = outputs.agg(
+        F.collect_list(
+            F.struct("namespace", "name", F.col("row_count").cast("bigint").alias("row_count"), "sha256")
+        ).alias("outputs")
+    )
+    ins = F.array(*[F.struct(F.lit(ns).alias("namespace"), F.lit(n).alias("name")) for ns, n in inputs])
+    base = out_list.select(
+        F.lit(producer).alias("producer"),
+        F.lit(run_id).alias("run_id"),
+        F.struct(F.lit(job[0]).alias("namespace"), F.lit(job[1]).alias("name")).alias("job"),
+        ins.alias("inputs"),
+        "outputs",
+    )
+    start = base.select(
+        F.lit("START").alias("event_type"), F.lit(started_at).cast("timestamp").alias("event_time"),
+        "producer", "run_id", "job", "inputs", F.filter("outputs", lambda o: F.lit(False)).alias("outputs"),
+    )
+    complete = base.select(
+        F.lit("COMPLETE").alias("event_type"), F.lit(completed_at).cast("timestamp").alias("event_time"),
+        "producer", "run_id", "job", "inputs", "outputs",
+    )
+    return start.unionByName(complete)
+
+
 def lineage_downstream_closure(lineage: DataFrame, checkpoint=None, max_rounds: int | None = None) -> DataFrame:
     """Every (upstream, downstream) pair reachable by one or more edges, with shortest hops.
 

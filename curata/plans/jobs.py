@@ -325,3 +325,24 @@ def record_run(spark: SparkSession, base: str, history_path: str, run_id: str, c
     from curata.plans.observations import run_record
 
     append_run_record(run_record(spark, base, run_id, contract_sha256, code_sha256), history_path)
+
+
+def record_curation_lineage(
+    spark: SparkSession, out: str, run_id: str, batch: str, lineage_path: str, started_at, completed_at,
+    namespace: str = "curated",
+) -> DataFrame:
+    """Append START and COMPLETE events of a curation run, with its outputs' counts and digests."""
+    from curata.operators.governance import run_events
+
+    desc = describe_artifacts(spark, out, "", "")
+    outputs = desc.select(
+        F.lit(namespace).alias("namespace"),
+        F.concat(F.lit(run_id + "/"), F.col("name")).alias("name"),
+        F.col("records").alias("row_count"),
+        "sha256",
+    )
+    events = run_events(
+        spark, run_id, ("curation", "curate"), [(namespace, f"staging/{batch}/envelopes")], outputs, started_at, completed_at
+    )
+    events.write.mode("append").parquet(lineage_path)
+    return events

@@ -101,9 +101,27 @@ def with_object_digest(envelopes: DataFrame, manifest: DataFrame) -> DataFrame:
     return envelopes.join(digests, "source_object", "left")
 
 
+def with_file_digests(envelopes: DataFrame, digests: DataFrame, key=None) -> DataFrame:
+    """Attach the SHA-256 of each record's whole object as computed from the stored bytes.
+
+    ``digests`` is :func:`curata.sources.objects.object_digests`; ``key`` maps its ``path``
+    to the records' ``source_object`` (default: the path itself). One row per object, so the
+    join never multiplies records.
+    """
+    computed = digests.select(
+        (key if key is not None else F.col("path")).alias("object_key"), F.col("sha256")
+    )
+    return with_object_digest(envelopes.drop("source_sha256") if "source_sha256" in envelopes.columns else envelopes, computed)
+
+
 def stage_envelopes(records: DataFrame, lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """One envelope per row of both sources, with the object's trusted digest."""
-    stacked = csv_fields(records).unionByName(parse_jsonl_lines(lines))
+    csv, jsonl = csv_fields(records), parse_jsonl_lines(lines)
+    if _identity(csv) != _identity(jsonl):
+        # Only one source carries a stored row identity; drop it so curation numbers all
+        # rows the same way.
+        csv, jsonl = csv.drop("copy_id"), jsonl.drop("copy_id")
+    stacked = csv.unionByName(jsonl)
     return with_object_digest(stacked, manifest).select(*ENVELOPE_COLUMNS, *_identity(stacked))
 
 

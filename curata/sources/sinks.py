@@ -46,3 +46,17 @@ def write_results(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overw
         writer.json(path)
     else:
         raise ValueError(f"unsupported format {fmt}")
+
+
+# The released columns of a curated candidate, in order.
+CANDIDATE_SCHEMA = (
+    "record_id string, sensor_id string, site string, event_time_utc timestamp_ntz, ingest_time_utc timestamp_ntz, "
+    "temperature_c decimal(8,2), is_late boolean, source_object string, source_row bigint, source_sha256 string"
+)
+
+
+def read_candidate(spark: SparkSession, path: str | None) -> DataFrame:
+    """A curated candidate from Parquet, or an empty table of the released columns."""
+    if path is None:
+        return spark.createDataFrame([], CANDIDATE_SCHEMA)
+    return spark.read.schema(CANDIDATE_SCHEMA).parquet(path)

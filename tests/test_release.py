@@ -224,3 +224,43 @@ def test_gate_reasons_on_a_made_up_world(spark):
     candidates, qa, catalog, lineage, manifest, counts = _gate_world(spark)
     got = {r.candidate_id: list(r.reasons) for r in gate.release_gate(candidates, qa, catalog, lineage, manifest, object_counts=counts).collect()}
     assert got == {"c-ok": [], "c-agree": ["AGREEMENT"], "c-input": ["INPUT_INTEGRITY"]}
+
+
+def test_run_events_pair_and_flatten(spark, sf001):
+    import datetime as dt
+    import tempfile
+
+    from curata.operators import governance
+    from curata.plans import jobs
+
+    out = tempfile.mkdtemp(prefix="lineage-") + "/run"
+    jobs.run_curation(spark, sf001, out)
+    t0 = dt.datetime(2026, 2, 9, tzinfo=dt.timezone.utc)
+    events = jobs.record_curation_lineage(spark, out, "run-x", "b1", out + "/lineage", t0, t0 + dt.timedelta(minutes=1))
+    lineage = spark.read.parquet(out + "/lineage")
+    assert governance.lineage_unpaired_runs(lineage).count() == 0
+    edges = governance.lineage_edges(lineage).collect()
+    assert sorted(e.output_name for e in edges) == ["run-x/curated", "run-x/duplicates", "run-x/quarantine"]
+    completed = events.filter("event_type = 'COMPLETE'").first()
+    assert all(o.sha256 and o.row_count is not None for o in completed.outputs)
+
+
+def test_file_digests_become_provenance(spark):
+    import hashlib
+    import os
+    import tempfile
+
+    from curata.sources.envelopes import stage_envelopes, with_file_digests
+    from curata.sources.files import read_jsonl_lines
+    from curata.sources.objects import object_digests
+
+    folder = tempfile.mkdtemp(prefix="prov-")
+    body = '{"id": "R0000000001"}\n'
+    with open(os.path.join(folder, "b.jsonl"), "w") as f:
+        f.write(body)
+    lines = read_jsonl_lines(spark, os.path.join(folder, "b.jsonl"))
+    records = spark.createDataFrame([], "source_object string, source_row bigint, record_id string, sensor_id string, "
+                                    "event_time string, ingest_time string, reading string, unit string, operator_email string")
+    env = stage_envelopes(records, lines, spark.createDataFrame([], "object_key string, sha256 string"))
+    got = with_file_digests(env, object_digests(spark, folder)).first()
+    assert got.source_sha256 == hashlib.sha256(body.encode()).hexdigest()
