@@ -268,7 +268,8 @@ def probe_gate(
     ).select(*catalog.columns)
     cat_copy = cat_cand.unionByName(raw_copy)
 
-    ev = lineage.filter(F.col("event_type") == "COMPLETE").withColumn("_eid", F.monotonically_increasing_id())
+    # Completed events, numbered once and kept: both branches below must see the same numbers.
+    ev = materialize(lineage.filter(F.col("event_type") == "COMPLETE").withColumn("_eid", F.monotonically_increasing_id()))
     ev_out = ev.select("_eid", F.explode("outputs").alias("o"))
     o_seg = F.split(F.col("o.name"), "/")
     o_owner = F.when(F.size(o_seg) > 1, F.get(o_seg, 0)).otherwise(F.col("o.name"))
@@ -293,7 +294,10 @@ def probe_gate(
     decisions = release_gate(
         copies[0], copies[1], copies[2], copies[3], copies[4], contract=contract, object_counts=copies[5]
     )
-    parts = F.split(F.col("candidate_id"), "@")
+    # The probe id follows the last '@', so candidate ids may contain '@' themselves.
     return decisions.select(
-        parts.getItem(0).alias("candidate_id"), parts.getItem(1).alias("probe_id"), "decision", "reasons"
+        F.regexp_extract("candidate_id", r"^(.*)@([^@]*)$", 1).alias("candidate_id"),
+        F.regexp_extract("candidate_id", r"^(.*)@([^@]*)$", 2).alias("probe_id"),
+        "decision",
+        "reasons",
     )
