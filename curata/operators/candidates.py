@@ -173,25 +173,24 @@ def candidate_stats(candidates: DataFrame, qa: DataFrame, contract: Contract = T
         count_if(any_null).alias("required_failure_rows"),
     )
     qa_all = qa_rows_of_candidates(candidates, qa)
-    qa_count = qa_all.groupBy("candidate_id").agg(F.count(F.lit(1)).cast("bigint").alias("qa_rows"))
-    cand_ids = candidate_values(candidates).select("candidate_id", "id_n").distinct()
-    q_ids = qa_all.filter(F.col("id_n").isNotNull()).select("candidate_id", "id_n").distinct()
-    matched = q_ids.join(cand_ids, ["candidate_id", "id_n"]).groupBy("candidate_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("qa_matched_ids")
-    )
-    agreeing = (
-        near_matches(candidate_values(candidates), qa_all, ["candidate_id", "id_n"], "temperature_c", "reference_c", contract)
-        .select("candidate_id", "id_n")
+    keys = ["candidate_id", "id_n"]
+    # One row per (candidate, QA id) with its QA row count, then flags for "the candidate has
+    # this id" and "some pair of this id is within tolerance", and one aggregate over them.
+    per_id = qa_all.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    held = candidate_values(candidates).select(*keys).distinct().withColumn("_m", F.lit(True))
+    near = (
+        near_matches(candidate_values(candidates), qa_all, keys, "temperature_c", "reference_c", contract)
+        .select(*keys)
         .distinct()
-        .groupBy("candidate_id")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("qa_agreeing_ids"))
+        .withColumn("_a", F.lit(True))
     )
-    out = (
-        base.join(qa_count, "candidate_id", "left")
-        .join(matched, "candidate_id", "left")
-        .join(agreeing, "candidate_id", "left")
-        .fillna(0, ["qa_rows", "qa_matched_ids", "qa_agreeing_ids"])
+    flagged = per_id.join(held, keys, "left").join(near, keys, "left")
+    qa_stats = flagged.groupBy("candidate_id").agg(
+        F.sum("_n").cast("bigint").alias("qa_rows"),
+        count_if(F.col("id_n").isNotNull() & F.col("_m")).alias("qa_matched_ids"),
+        count_if(F.col("_a")).alias("qa_agreeing_ids"),
     )
+    out = base.join(qa_stats, "candidate_id", "left").fillna(0, ["qa_rows", "qa_matched_ids", "qa_agreeing_ids"])
     qa_rows = F.col("qa_rows")
     return out.select(
         "candidate_id",
