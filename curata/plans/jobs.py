@@ -82,8 +82,10 @@ def _ledger_schema(columns, types):
 def describe_artifacts(spark: SparkSession, out: str, contract_sha256: str, code_sha256: str) -> DataFrame:
     """One row per artifact: format, records, bytes, digest, classification, part files.
 
-    ``sha256`` is the SHA-256 of the artifact's sorted part-file listing (relative name and
-    part digest per line); the listing has one entry per part file.
+    ``sha256`` combines the part files without gathering them: each part contributes the
+    first 15 hex digits of SHA-256 over its name and digest, read as a number; the sum (order
+    free, combined map-side) and the part count are hashed once more. It changes when any
+    part's bytes, name or presence change.
     """
     files = object_digests(spark, [f"{out}/{n}" for n in FORMATS], glob="part-*", recursive=True)
     files = files.withColumn("name", F.regexp_extract("path", r"/(curated|quarantine|duplicates)/", 1)).withColumn(
@@ -92,8 +94,8 @@ def describe_artifacts(spark: SparkSession, out: str, contract_sha256: str, code
     per = files.groupBy("name").agg(
         F.sum("bytes").cast("bigint").alias("bytes"),
         F.count(F.lit(1)).cast("bigint").alias("part_files"),
-        F.sha2(F.concat_ws("\n", F.array_sort(F.collect_list(F.concat_ws(" ", "part", "sha256")))), 256).alias("sha256"),
-    )
+        F.sum(F.conv(F.substring(F.sha2(F.concat_ws(" ", "part", "sha256"), 256), 1, 15), 16, 10).cast("decimal(38,0)")).alias("_sum"),
+    ).withColumn("sha256", F.sha2(F.concat_ws(" ", F.col("part_files").cast("string"), F.col("_sum").cast("string")), 256)).drop("_sum")
     curated, quarantine, duplicates = read_outputs(spark, out)
     counts = (
         curated.select(F.lit("curated").alias("name"))
