@@ -202,15 +202,39 @@ def append_run_record(record: DataFrame, history_path: str) -> None:
 # ---------------------------------------------------------------- releases
 
 
-def publish_release(spark: SparkSession, candidates: DataFrame, decisions: DataFrame, root: str, release_id: str) -> DataFrame:
+def candidate_digests(candidates: DataFrame) -> DataFrame:
+    """Per candidate: the order-independent content digest of its released columns, as text."""
+    return (
+        candidates.select("candidate_id", audit.row_numbers(candidates.select(*RELEASED_COLUMNS)).alias("h"))
+        .groupBy("candidate_id")
+        .agg(F.sum("h").cast("decimal(38,0)").cast("string").alias("candidate_digest"))
+    )
+
+
+def publish_release(
+    spark: SparkSession,
+    candidates: DataFrame,
+    decisions: DataFrame,
+    root: str,
+    release_id: str,
+    approvals: DataFrame | None = None,
+) -> DataFrame:
     """Publish every gate-passing candidate under ``root/release_id``; the manifest goes last.
 
-    The rows are written partitioned by candidate, read back, counted and digested; only
-    then is the manifest written (``errorifexists``), one row per candidate, so an
-    interrupted publish leaves no manifest. Nothing existing is overwritten.
+    With ``approvals`` (candidate_id, candidate_digest, decision), a candidate is published
+    only when an APPROVED review names its current content digest, so an approval of an
+    earlier version publishes nothing. The rows are written partitioned by candidate, read
+    back, counted and digested; only then is the manifest written (``errorifexists``), one
+    row per candidate, so an interrupted publish leaves no manifest. Nothing existing is
+    overwritten.
     """
     folder = f"{root.rstrip('/')}/{release_id}"
     passing = decisions.filter(F.col("decision") == "PASS").select("candidate_id")
+    if approvals is not None:
+        approved = approvals.filter(F.col("decision") == "APPROVED").select("candidate_id", "candidate_digest")
+        passing = passing.join(candidate_digests(candidates), "candidate_id").join(
+            approved, ["candidate_id", "candidate_digest"], "left_semi"
+        ).select("candidate_id")
     rows = candidates.join(passing, "candidate_id", "left_semi").select("candidate_id", *RELEASED_COLUMNS)
     rows.write.mode("errorifexists").partitionBy("candidate_id").parquet(f"{folder}/data")
     manifest = release_facts(spark, folder).withColumn("release_id", F.lit(release_id)).withColumn(

@@ -264,3 +264,24 @@ def test_file_digests_become_provenance(spark):
     env = stage_envelopes(records, lines, spark.createDataFrame([], "object_key string, sha256 string"))
     got = with_file_digests(env, object_digests(spark, folder)).first()
     assert got.source_sha256 == hashlib.sha256(body.encode()).hexdigest()
+
+
+def test_publish_requires_an_approval_of_the_current_digest(spark):
+    import tempfile
+
+    from curata.operators import gate
+    from curata.plans import jobs
+
+    candidates, qa, catalog, lineage, manifest, counts = _gate_world(spark)
+    decisions = gate.release_gate(candidates, qa, catalog, lineage, manifest, object_counts=counts)
+    digest = {r.candidate_id: r.candidate_digest for r in jobs.candidate_digests(candidates).collect()}
+    # Made-up reviews: one naming the current digest, one naming an older version.
+    approvals = spark.createDataFrame(
+        [("c-ok", digest["c-ok"], "APPROVED"), ("c-agree", "123", "APPROVED")],
+        "candidate_id string, candidate_digest string, decision string",
+    )
+    root = tempfile.mkdtemp(prefix="publish-")
+    manifest_rows = jobs.publish_release(spark, candidates, decisions, root, "r1", approvals).collect()
+    assert [r.candidate_id for r in manifest_rows] == ["c-ok"]
+    assert manifest_rows[0].digest == digest["c-ok"]
+    assert all(r.verified for r in jobs.verify_release(spark, root + "/r1").collect())
