@@ -31,7 +31,7 @@ RELEASE_DATA_SCHEMA = (
 )
 MANIFEST_SCHEMA = (
     "candidate_id string, rows bigint, digest string, bytes bigint, part_files bigint, "
-    "release_id string, published_at timestamp"
+    "release_id string, published_at timestamp, gate_decision string"
 )
 # Retention policy class of each artifact.
 RETENTION_CLASS = {
@@ -237,8 +237,11 @@ def publish_release(
         ).select("candidate_id")
     rows = candidates.join(passing, "candidate_id", "left_semi").select("candidate_id", *RELEASED_COLUMNS)
     rows.write.mode("errorifexists").partitionBy("candidate_id").parquet(f"{folder}/data")
-    manifest = release_facts(spark, folder).withColumn("release_id", F.lit(release_id)).withColumn(
-        "published_at", F.lit(_dt.datetime.now(_dt.timezone.utc)).cast("timestamp")
+    manifest = (
+        release_facts(spark, folder)
+        .withColumn("release_id", F.lit(release_id))
+        .withColumn("published_at", F.lit(_dt.datetime.now(_dt.timezone.utc)).cast("timestamp"))
+        .join(decisions.select("candidate_id", F.col("decision").alias("gate_decision")), "candidate_id", "left")
     )
     manifest.coalesce(1).write.mode("errorifexists").json(f"{folder}/manifest")
     return spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/manifest")
@@ -262,14 +265,15 @@ def release_facts(spark: SparkSession, folder: str) -> DataFrame:
 def verify_release(spark: SparkSession, folder: str) -> DataFrame:
     """Consumer check of a published release against its manifest.
 
-    Per candidate in the manifest: the data exists, and rows, digest and bytes match; a
-    release without a manifest verifies nothing.
+    Per candidate in the manifest: the data exists, rows, digest and bytes match, and the
+    recorded gate decision is PASS; a release without a manifest verifies nothing.
     """
     manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/manifest").select(
         "candidate_id",
         F.col("rows").alias("m_rows"),
         F.col("digest").alias("m_digest"),
         F.col("bytes").alias("m_bytes"),
+        F.col("gate_decision"),
     )
     facts = release_facts(spark, folder).withColumn("_present", F.lit(True))
     j = manifest.join(facts, "candidate_id", "left")
@@ -277,13 +281,15 @@ def verify_release(spark: SparkSession, folder: str) -> DataFrame:
     rows_ok = F.coalesce(F.col("rows") == F.col("m_rows"), F.lit(False))
     digest_ok = F.coalesce(F.col("digest") == F.col("m_digest"), F.lit(False))
     bytes_ok = F.coalesce(F.col("bytes") == F.col("m_bytes"), F.lit(False))
+    gate_ok = F.coalesce(F.col("gate_decision") == "PASS", F.lit(False))
     return j.select(
         "candidate_id",
         exists.alias("exists"),
         rows_ok.alias("rows_match"),
         digest_ok.alias("digest_match"),
         bytes_ok.alias("bytes_match"),
-        (exists & rows_ok & digest_ok & bytes_ok).alias("verified"),
+        gate_ok.alias("gate_passed"),
+        (exists & rows_ok & digest_ok & bytes_ok & gate_ok).alias("verified"),
     )
 
 
