@@ -285,3 +285,21 @@ def test_publish_requires_an_approval_of_the_current_digest(spark):
     assert [r.candidate_id for r in manifest_rows] == ["c-ok"]
     assert manifest_rows[0].digest == digest["c-ok"]
     assert all(r.verified for r in jobs.verify_release(spark, root + "/r1").collect())
+
+
+def test_verify_release_catches_an_added_part_file(spark):
+    import tempfile
+
+    from curata.operators import gate
+    from curata.plans import jobs
+
+    candidates, qa, catalog, lineage, manifest, counts = _gate_world(spark)
+    decisions = gate.release_gate(candidates, qa, catalog, lineage, manifest, object_counts=counts)
+    root = tempfile.mkdtemp(prefix="tamper-")
+    jobs.publish_release(spark, candidates, decisions, root, "r1")
+    assert all(r.verified for r in jobs.verify_release(spark, root + "/r1").collect())
+    # Made-up tampering of the test's own release folder: one extra row for c-ok.
+    extra = candidates.filter("candidate_id = 'c-ok'").limit(1).drop("candidate_id", "batch_id")
+    extra.write.mode("append").parquet(root + "/r1/data/candidate_id=c-ok")
+    got = {r.candidate_id: (r.rows_match, r.digest_match, r.verified) for r in jobs.verify_release(spark, root + "/r1").collect()}
+    assert got["c-ok"] == (False, False, False)
