@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curata.functions.columns import normalize_key, parse_reading, parse_utc_timestamp
+from curata.functions.columns import normalize_key, parse_reading, timestamp_from_parts, timestamp_parts
 
 TYPED_COLUMNS = (
     "source_object",
@@ -29,14 +29,17 @@ def typed_records(envelopes: DataFrame) -> DataFrame:
 
     ``parse_ok`` is cast strictly to boolean; failures to parse give NULL values, never errors.
     """
-    return envelopes.withColumns(
+    ev_pieces, ev_ok = timestamp_parts("event_time")
+    in_pieces, in_ok = timestamp_parts("ingest_time")
+    split = envelopes.withColumns({"_ev_p": ev_pieces, "_ev_ok": ev_ok, "_in_p": in_pieces, "_in_ok": in_ok})
+    return split.withColumns(
         {
             "parse_ok": F.col("parse_ok").cast("boolean"),
             "record_id_n": normalize_key("record_id"),
             "sensor_id_n": normalize_key("sensor_id"),
             "unit_n": normalize_key("unit"),
             "value_num": parse_reading("reading"),
-            "event_ts": parse_utc_timestamp("event_time"),
-            "ingest_ts": parse_utc_timestamp("ingest_time"),
+            "event_ts": timestamp_from_parts("_ev_p", "_ev_ok"),
+            "ingest_ts": timestamp_from_parts("_in_p", "_in_ok"),
         }
-    )
+    ).drop("_ev_p", "_ev_ok", "_in_p", "_in_ok")
