@@ -303,3 +303,35 @@ def test_verify_release_catches_an_added_part_file(spark):
     extra.write.mode("append").parquet(root + "/r1/data/candidate_id=c-ok")
     got = {r.candidate_id: (r.rows_match, r.digest_match, r.verified) for r in jobs.verify_release(spark, root + "/r1").collect()}
     assert got["c-ok"] == (False, False, False)
+
+
+def test_unpaired_runs_name_each_issue(spark):
+    import datetime as dt
+
+    from curata.operators import governance
+
+    t = dt.datetime(2026, 2, 9)
+    # Made-up run events: ok and failed-once pair up (one start, one end); the others
+    # break the pairing in each possible way.
+    rows = [
+        ("START", t, "ok", "curate"), ("COMPLETE", t + dt.timedelta(1), "ok", "curate"),
+        ("COMPLETE", t, "no-start", "curate"),
+        ("START", t, "no-end", "measure"),
+        ("START", t, "failed", "gate"), ("FAIL", t + dt.timedelta(1), "failed", "gate"),
+        ("FAIL", t + dt.timedelta(2), "failed", "gate"),
+        ("START", t, "failed-once", "gate"), ("FAIL", t + dt.timedelta(1), "failed-once", "gate"),
+        ("START", t, "twice", "curate"), ("COMPLETE", t, "twice", "curate"), ("COMPLETE", t, "twice", "curate"),
+    ]
+    events = spark.createDataFrame(
+        [(e, ts, "p", r, ("ns", j), [], []) for e, ts, r, j in rows],
+        "event_type string, event_time timestamp, producer string, run_id string, job struct<namespace:string,name:string>, "
+        "inputs array<struct<namespace:string,name:string>>, "
+        "outputs array<struct<namespace:string,name:string,row_count:bigint,sha256:string>>",
+    )
+    got = {r.run_id: (r.issue, r.job_name) for r in governance.lineage_unpaired_runs(events).collect()}
+    assert got == {
+        "no-start": ("NO_START", "curate"),
+        "no-end": ("NO_END", "measure"),
+        "failed": ("FAILED", "gate"),
+        "twice": ("REPEATED", "curate"),
+    }
