@@ -46,3 +46,10 @@ def test_stream_intake_counts(spark, sf001):
     got = stream.intake_counts_stream(spark, sf001, root)
     want = obs.intake_profile(spark, sf001).select("source_object", "parse_ok", "rows")
     assert _rows(got) == _rows(want)
+
+
+def test_stream_intake_counts_survive_a_restart(spark, sf001):
+    root = tempfile.mkdtemp(prefix="intake-restart-")
+    first = _rows(stream.intake_counts_stream(spark, sf001, root))
+    again = _rows(stream.intake_counts_stream(spark, sf001, root))
+    assert again == first
