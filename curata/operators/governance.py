@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curata.functions.columns import coalesce_false, is_blank
+from curata.functions.columns import coalesce_false
 
 # Required catalog fields, in catalog schema order.
 CATALOG_FIELDS = (

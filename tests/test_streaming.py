@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 from curata.operators import curation, defects
