@@ -92,12 +92,12 @@ def stage_envelopes(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_jsonl_lines(spark: SparkSession, base: str) -> DataFrame:
     """JSON lines parsed into the seven canonical fields; every line kept."""
-    return env.parse_jsonl_lines(read_table(spark, base, "obs_lines"))
+    return env.parse_jsonl_lines(spread(read_table(spark, base, "obs_lines")))
 
 
 def harmonize_sources(spark: SparkSession, base: str) -> DataFrame:
     """Both sources under one canonical schema with a CSV or JSONL tag."""
-    return env.harmonize_sources(read_table(spark, base, "obs_records"), read_table(spark, base, "obs_lines"))
+    return env.harmonize_sources(read_table(spark, base, "obs_records"), spread(read_table(spark, base, "obs_lines")))
 
 
 def intake_profile(spark: SparkSession, base: str) -> DataFrame:
