@@ -335,3 +335,15 @@ def test_unpaired_runs_name_each_issue(spark):
         "failed": ("FAILED", "gate"),
         "twice": ("REPEATED", "curate"),
     }
+
+
+def test_curated_output_scores_perfectly_on_the_rules_it_enforces(spark, sf001):
+    got = {r.rule_id: r for r in rel.compare_quality(spark, sf001).collect()}
+    assert set(got) == {
+        "Q_REQUIRED_COMPLETENESS", "Q_BUSINESS_KEY_UNIQUENESS", "Q_VALUE_VALIDITY",
+        "Q_REFERENTIAL_CONSISTENCY", "Q_TEMPORAL_CONSISTENCY", "Q_TIMELINESS",
+    }
+    for rule, r in got.items():
+        if rule != "Q_TIMELINESS":
+            assert r.after_value == 1.0, rule
+        assert r.after_numerator <= r.after_denominator
