@@ -74,6 +74,7 @@ class Contract:
 
     @property
     def as_of_text(self) -> str:
+        """The cutoff as text, e.g. 2026-02-09T00:00:00Z."""
         return self.as_of.strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def with_id_digits(self, digits: int) -> "Contract":

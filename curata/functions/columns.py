@@ -20,6 +20,7 @@ TIMESTAMP_PATTERN = r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]
 
 
 def col_of(c) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

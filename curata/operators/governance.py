@@ -107,6 +107,7 @@ def restricted_datasets(catalog: DataFrame) -> DataFrame:
 
 
 def complete_events(lineage: DataFrame) -> DataFrame:
+    """Events of type COMPLETE."""
     return lineage.filter(F.col("event_type") == "COMPLETE")
 
 

@@ -52,6 +52,7 @@ SHARED_RULES = (
 
 
 def count_if(c: Column) -> Column:
+    """Rows where the condition holds (NULL counts as false), as bigint."""
     return F.count_if(coalesce_false(c)).cast("bigint")
 
 

@@ -46,6 +46,7 @@ def state_key() -> F.Column:
 
 
 def bucket_of(buckets: int) -> F.Column:
+    """The key bucket (0 .. buckets-1) of a classified or flagged row."""
     return F.pmod(F.xxhash64(state_key()), F.lit(buckets)).cast("int")
 
 
@@ -81,6 +82,7 @@ class IncrementalCuration:
             return None
 
     def last_commit(self) -> int | None:
+        """The number of the latest committed run, or None."""
         commits = self._commits()
         if commits is None:
             return None
@@ -88,6 +90,7 @@ class IncrementalCuration:
         return None if row is None or row["n"] is None else int(row["n"])
 
     def committed_objects(self) -> DataFrame | None:
+        """Distinct source objects of all committed runs, or None."""
         commits = self._commits()
         return None if commits is None else commits.select("source_object").distinct()
 
@@ -120,12 +123,15 @@ class IncrementalCuration:
     # ------------------------------------------------------------ outputs
 
     def curated(self) -> DataFrame:
+        """The curated table of the committed state."""
         return curation.curated_rows(self._state_or_fail())
 
     def quarantine(self) -> DataFrame:
+        """The quarantine ledger of the committed state."""
         return curation.quarantine_ledger(self._state_or_fail())
 
     def duplicates(self) -> DataFrame:
+        """The duplicate ledger of the committed state."""
         return curation.duplicate_ledger(self._state_or_fail())
 
     def _state_or_fail(self) -> DataFrame:
@@ -226,6 +232,7 @@ class IncrementalCuration:
         changes.write.mode("overwrite").parquet(f"{self.root}/changes/v={n}")
 
     def defect_counts(self) -> DataFrame | None:
+        """Defect counts per code after the latest commit, or None."""
         n = self.last_commit()
         if n is None:
             return None
