@@ -1,0 +1,14 @@
+"""Tables that an operator writes once, to cut lineage and to read again."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from curata.session import scratch_path
+
+
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows as Parquet to a new folder under the shared checkpoint folder and read them back."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
