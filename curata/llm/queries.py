@@ -2,11 +2,46 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import digest_index, line_dedup, quality_rules
-from curata.session import read_table
+from curata.llm import digest_index, line_dedup, packing, quality_rules, sentence_pieces, token_files
+from curata.session import read_table, scratch_path
+
+WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
+
+
+def vocabulary(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary file in ``folder``, or else in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def write_token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place, size and checksum in newly written token files, as read back from them."""
+    path = scratch_path(spark, "token-files")
+    token_files.write(read_table(spark, tables, "documents"), path, vocabulary(WORD_TOKENIZER), end_id=2)
+    return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def encode_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Size and digests of every document's SentencePiece ids and of the text decoded from them."""
+    model = vocabulary(PIECE_MODEL)
+    encoded = sentence_pieces.with_pieces(read_table(spark, tables, "documents").select("doc_id", "text"), model)
+    decoded = sentence_pieces.with_decoded(encoded.drop("text"), model)
+    return decoded.select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def pack_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    packed = packing.pack(read_table(spark, tables, "documents"), vocabulary(WORD_TOKENIZER), end_id=1)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def judge_quality(spark: SparkSession, tables: str) -> DataFrame:
