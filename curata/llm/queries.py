@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import digest_index, line_dedup, packing, quality_rules, sentence_pieces, token_files
+from curata.llm import digest_index, line_dedup, packing, quality_rules, secret_scan, sentence_pieces, token_files, url_reputation
 from curata.session import read_table, scratch_path
 
 WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
@@ -62,3 +62,38 @@ def deduplicate_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Lines of every document before and after shared lines are dropped, with a digest of what stays."""
     cleaned = line_dedup.drop_shared_lines(read_table(spark, tables, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def find_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    docs = read_table(spark, tables, "documents")
+    found = docs.select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
+    base = F.filter("found", lambda span: span["kind"] != "entropy")
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS[:3]),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(F.col("found")).alias("spans"),
+    )
+
+
+BLOCKED_URLS, ALLOWED_URLS = ("net/", "example.com/de/"), ("example.net/en/", "org/fr/")
+
+
+def judge_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Which pages to keep by their URL.
+
+    The last number in a page's path is the id of the document taken from it, so the labels of
+    documents are the outcomes of their pages: bad when of low quality or toxic.
+    """
+    pages = read_table(spark, tables, "pages").select("page_id", "url")
+    host, path = url_reputation.url_parts(F.col("url"))
+    number = F.expr("try_cast(regexp_extract(path, '([0-9]+)[^0-9]*$', 1) AS bigint)")
+    numbered = pages.select(host.alias("host"), path.alias("path")).select("host", number.alias("doc_id"))
+    labels = read_table(spark, tables, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    judged = url_reputation.judge_urls(pages, numbered.join(labels, "doc_id"), BLOCKED_URLS, ALLOWED_URLS)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
