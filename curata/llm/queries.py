@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import digest_index, line_dedup, packing, quality_rules, secret_scan, sentence_pieces, token_files, url_reputation
+from curata.llm import digest_index, line_dedup, packing, quality_rules, secret_scan, sentence_pieces, similar_texts, token_files, url_reputation
 from curata.session import read_table, scratch_path
 
 WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
@@ -97,3 +97,9 @@ def judge_urls(spark: SparkSession, tables: str) -> DataFrame:
     labels = read_table(spark, tables, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     judged = url_reputation.judge_urls(pages, numbered.join(labels, "doc_id"), BLOCKED_URLS, ALLOWED_URLS)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def link_similar_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents linked by 90 % or more of their three-word sequences."""
+    similarity = similar_texts.Similarity(words=3, percent=90)
+    return similar_texts.similar_groups(read_table(spark, tables, "documents"), similarity)
