@@ -107,7 +107,8 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_shouts": F.size(F.filter("words", lambda word: word.endswith("!!"))),
     }
     struct = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
-    return windowed.select("row", struct.alias("counts")).select("row.*", "counts")
+    # generated, so that a later filter on a count is not rewritten into one on all that led to it
+    return windowed.select("row", F.explode_outer(F.array(struct)).alias("counts")).select("row.*", "counts")
 
 
 def with_verdict(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
