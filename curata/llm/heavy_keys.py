@@ -24,7 +24,7 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, size: str, row_i
     heavy = per_key.filter(is_heavy).select(F.col(key).alias("_heavy_key"), values.alias("_heavy"))
     light = per_key.filter(~is_heavy).select(F.col(key).alias("_light_key"), values.alias("_light"))
     alone = F.col("_heavy_key").isNotNull() | F.col(key).isNull()
-    dealt = F.when(alone, F.hash(row_id).cast(rows.schema[key].dataType)).otherwise(F.col(key))
+    dealt = F.when(alone, F.hash(row_id).cast("string").cast(rows.schema[key].dataType)).otherwise(F.col(key))
     marked = rows.join(F.broadcast(heavy), F.col(key) == F.col("_heavy_key"), "left").withColumn("_dealt", dealt)
     joined = marked.join(light, F.col("_dealt") == F.col("_light_key"), "left")
     found = F.when(F.col(key).isNotNull(), F.coalesce("_heavy", "_light"))
