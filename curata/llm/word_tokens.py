@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 SLICE_BYTES = 12 << 20
 """Text encoded at once; a longer text is a slice of its own."""
-MEMORY_WORDS = 800_000
+MEMORY_WORDS = 500_000
 """Words that a worker remembers before it starts anew."""
 _MARKS = ".,;:!?*$%&#"
 
