@@ -79,7 +79,7 @@ def timestamp_from_parts(pieces, matched) -> Column:
     """The zone-less timestamp of :func:`timestamp_parts`, NULL unless matched and real."""
     p = col_of(pieces)
     fields = [F.get(p, i).cast("int") for i in range(6)]
-    return F.when(col_of(matched), F.try_make_timestamp_ntz(*fields[:5], fields[5].cast("decimal(16,6)")))
+    return F.when(col_of(matched) & (fields[5] < 60), F.try_make_timestamp_ntz(*fields[:5], fields[5].cast("decimal(16,6)")))
 
 
 def parse_utc_timestamp(c) -> Column:
@@ -87,14 +87,7 @@ def parse_utc_timestamp(c) -> Column:
 
     Impossible dates and times (February 30, hour 24, second 60) give NULL.
     """
-    t = trim_spaces(c)
-    # Once the pattern matched, the six fields are the pieces between - T : and Z.
-    pieces = F.split(t, "[-T:Z]")
-    parts = [F.get(pieces, i).cast("int") for i in range(6)]
-    return F.when(
-        t.rlike(TIMESTAMP_PATTERN),
-        F.try_make_timestamp_ntz(*parts[:5], parts[5].cast("decimal(16,6)")),
-    )
+    return timestamp_from_parts(*timestamp_parts(c))
 
 
 def is_finite(c) -> Column:

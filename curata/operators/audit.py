@@ -152,7 +152,7 @@ def audit_winners(classified: DataFrame) -> DataFrame:
 def value_text(c: Column, dtype: T.DataType) -> Column:
     """A column's canonical text for digests; NULL becomes ``\\N``."""
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        text = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        text = F.substring(c.cast("string"), 1, 19)
     elif isinstance(dtype, T.DecimalType):
         text = c.cast(T.DecimalType(38, 2)).cast("string")
     elif isinstance(dtype, T.BooleanType):

@@ -10,7 +10,7 @@ run the same gate over all copies at once: a copy's candidate and batch ids are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curata.contract import TELEMETRY, Contract
@@ -32,6 +32,12 @@ GATE_REASONS = (
 )
 
 
+def owners(name) -> Column:
+    """The ids that a dataset's name may belong to: itself and all that it continues after a ``/``."""
+    parts = F.split(name, "/")
+    return F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+
+
 def metadata_failures(candidate_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Candidates whose catalog metadata fails: one ``candidate_id`` per failing candidate.
 
@@ -50,20 +56,10 @@ def metadata_failures(candidate_rows: DataFrame, catalog: DataFrame) -> DataFram
     )
     own_fail = no_entry.unionByName(bad_entry)
     bad_entries = catalog_violations(catalog).filter(F.size("violations") > 0).select("dataset_id")
-    seg = F.split(F.col("dataset_id"), "/")
-    by_candidate = bad_entries.select(
-        F.explode(
-            F.array_compact(
-                F.array(
-                    F.col("dataset_id"),
-                    F.when(F.size(seg) > 1, F.get(seg, 0)),
-                )
-            )
-        ).alias("candidate_id")
-    ).distinct()
+    by_candidate = bad_entries.select(F.explode(owners("dataset_id")).alias("candidate_id")).distinct()
     by_batch = (
-        bad_entries.filter((F.size(seg) > 2) & (F.get(seg, 0) == "raw"))
-        .select(F.get(seg, 1).alias("batch_id"))
+        bad_entries.filter(F.col("dataset_id").startswith("raw/"))
+        .select(F.explode(owners(F.expr("substring(dataset_id, 5)"))).alias("batch_id"))
         .distinct()
         .join(batches, "batch_id")
         .select("candidate_id")
@@ -247,10 +243,7 @@ def probe_gate(
     counts_copy = counts.join(obj_copy, "source_object").select(F.col("_ck").alias("source_object"), "actual_records")
 
     copy_counts = copy_rows.groupBy("candidate_id").agg(F.count(F.lit(1)).alias("_rows"))
-    seg = F.split(F.col("dataset_id"), "/")
-    own_key = F.when(F.size(seg) > 1, F.get(seg, 0)).otherwise(F.col("dataset_id"))
-    cat = catalog.withColumn("_owner", own_key)
-    cat_cand = cat.join(pc.withColumnRenamed("candidate_id", "_owner"), "_owner")
+    cat_cand = catalog.withColumn("_owner", F.explode(owners("dataset_id"))).join(pc.withColumnRenamed("candidate_id", "_owner"), "_owner")
     cat_cand = cat_cand.withColumn("_copy", F.concat(F.col("_owner"), F.lit("@"), F.col("probe_id")))
     cat_cand = cat_cand.join(copy_counts.withColumnRenamed("candidate_id", "_copy"), "_copy", "left")
     is_own = F.col("dataset_id") == F.col("_owner")
@@ -262,7 +255,8 @@ def probe_gate(
             "dataset_id": renamed_id,
         }
     ).select(*catalog.columns)
-    raw_entries = cat.filter((F.size(seg) > 2) & (F.get(seg, 0) == "raw")).withColumn("_b", F.get(seg, 1))
+    raw_owners = F.explode(owners(F.expr("substring(dataset_id, 5)")))
+    raw_entries = catalog.filter(F.col("dataset_id").startswith("raw/")).withColumn("_b", raw_owners)
     raw_copy = raw_entries.join(cb.withColumnRenamed("batch_id", "_b"), "_b").withColumn(
         "dataset_id", F.concat(F.lit("raw/"), F.col("_b"), F.lit("@"), F.col("_copy"), F.expr("substring(dataset_id, length(_b) + 5)"))
     ).select(*catalog.columns)
@@ -271,9 +265,7 @@ def probe_gate(
     # Completed events, numbered once and kept: both branches below must see the same numbers.
     ev = materialize(lineage.filter(F.col("event_type") == "COMPLETE").withColumn("_eid", F.monotonically_increasing_id()))
     ev_out = ev.select("_eid", F.explode("outputs").alias("o"))
-    o_seg = F.split(F.col("o.name"), "/")
-    o_owner = F.when(F.size(o_seg) > 1, F.get(o_seg, 0)).otherwise(F.col("o.name"))
-    ev_out = ev_out.withColumn("_owner", o_owner).join(pc.withColumnRenamed("candidate_id", "_owner"), "_owner")
+    ev_out = ev_out.withColumn("_owner", F.explode(owners("o.name"))).join(pc.withColumnRenamed("candidate_id", "_owner"), "_owner")
     ev_out = ev_out.filter(~((F.col("probe_id") == "P07") & (F.col("o.name") == F.col("_owner"))))
     ev_out = ev_out.withColumn(
         "o",

@@ -7,11 +7,13 @@ a handful of filters, explodes and joins, grouped by dataset, run or asset.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curata.functions.columns import coalesce_false
+from curata.session import materialize
 
 # Required catalog fields, in catalog schema order.
 CATALOG_FIELDS = (
@@ -242,43 +244,32 @@ def run_events(
     return start.unionByName(complete)
 
 
-def lineage_downstream_closure(lineage: DataFrame, checkpoint=None, max_rounds: int | None = None) -> DataFrame:
+def lineage_downstream_closure(lineage: DataFrame) -> DataFrame:
     """Every (upstream, downstream) pair reachable by one or more edges, with shortest hops.
 
     Semi-naive breadth-first expansion: each round joins only the pairs first found in the
-    previous round with the edge list, so the work per round is the new frontier. Rounds
-    stop when no new pair appears; ``checkpoint`` (a function of a DataFrame) cuts the
-    lineage of the growing result between rounds.
+    previous round with the edge list, and stores only the pairs that are new. Rounds stop when
+    no new pair appears, as on any finite graph. A null namespace or name is a value like others.
     """
-    e = lineage_edges(lineage).select(
+    first = lineage_edges(lineage).select(
         F.col("input_namespace").alias("un"),
         F.col("input_name").alias("u"),
         F.col("output_namespace").alias("dn"),
         F.col("output_name").alias("d"),
-    ).distinct()
-    e = e.persist()
-    reach = e.withColumn("hops", F.lit(1).cast("bigint"))
-    frontier = reach
-    hop = 1
+    )
+    edges = materialize(first.distinct(), "lineage-edges")
+    follow = edges.select(*(F.col(name).alias(f"e_{name}") for name in edges.columns))
+    rounds = [edges.withColumn("hops", F.lit(1).cast("bigint"))]
     while True:
-        hop += 1
-        step = (
-            frontier.select("un", "u", F.col("dn").alias("mn"), F.col("d").alias("m"))
-            .join(e.select(F.col("un").alias("mn"), F.col("u").alias("m"), "dn", "d"), ["mn", "m"])
-            .select("un", "u", "dn", "d")
-            .distinct()
-        )
-        new = step.join(reach.select("un", "u", "dn", "d"), ["un", "u", "dn", "d"], "left_anti").withColumn(
-            "hops", F.lit(hop).cast("bigint")
-        )
-        if checkpoint is not None:
-            new = checkpoint(new)
-        if new.isEmpty() or (max_rounds is not None and hop >= max_rounds):
+        reach, frontier = reduce(DataFrame.unionByName, rounds), rounds[-1]
+        meets = F.col("dn").eqNullSafe(F.col("e_un")) & F.col("d").eqNullSafe(F.col("e_u"))
+        step = frontier.join(follow, meets).select("un", "u", F.col("e_dn").alias("dn"), F.col("e_d").alias("d")).distinct()
+        seen = reach.select(*(F.col(name).alias(f"s_{name}") for name in edges.columns))
+        known = reduce(Column.__and__, (F.col(name).eqNullSafe(F.col(f"s_{name}")) for name in edges.columns))
+        new = materialize(step.join(seen, known, "left_anti").withColumn("hops", F.lit(len(rounds) + 1).cast("bigint")), "lineage-round")
+        if new.isEmpty():
             break
-        reach = reach.unionByName(new)
-        if checkpoint is not None:
-            reach = checkpoint(reach)
-        frontier = new
+        rounds.append(new)
     return reach.select(
         F.col("un").alias("upstream_namespace"),
         F.col("u").alias("upstream_name"),

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curata.session import materialize
+
 
 def order_struct() -> F.Column:
     """The version order as one comparable struct; the smallest struct wins."""
@@ -53,9 +55,10 @@ def attach_winners(flagged: DataFrame, eligible_flag: str = "key_eligible", key:
     """Every record with its id's winner pointer and version count.
 
     Records that are not key-eligible join on a unique placeholder key instead of their id,
-    so they never match and blank ids do not pile up in one task.
+    so they never match and blank ids do not pile up in one task. The winners are stored before
+    the join: adaptive execution splits a skewed id only when no aggregate feeds the join.
     """
-    winners = winners_by_key(flagged.filter(F.col(eligible_flag)), key).withColumnRenamed(key, "_join_key")
+    winners = materialize(winners_by_key(flagged.filter(F.col(eligible_flag)), key), "winners").withColumnRenamed(key, "_join_key")
     join_key = F.when(
         F.col(eligible_flag), F.col(key)
     ).otherwise(F.concat(F.lit("\u0000"), F.col("source_object"), F.lit("\u0000"), F.col("source_row").cast("string")))
@@ -76,23 +79,14 @@ def _order_cols():
     return [F.col("ingest_ts").desc(), F.col("source_object").asc(), F.col("source_row").asc(), F.col("copy_id").asc()]
 
 
-def rank_versions(eligible: DataFrame, key: str = "record_id_n", hot_threshold: int = 1_000_000) -> DataFrame:
+def rank_versions(eligible: DataFrame, key: str = "record_id_n") -> DataFrame:
     """All versions with ``version_rank`` 1, 2, ... and the winner's position on each.
 
-    Ids with at most ``hot_threshold`` versions are ranked by a window over the id. Larger
-    ids -- at most rows / ``hot_threshold`` of them -- are ranked by a distributed sort
-    (:func:`distributed_rank`), so no single task sorts a hot id whole.
+    Every id is ranked by a distributed sort (:func:`distributed_rank`), so no task sorts a
+    hot id whole.
     """
-    winners = winners_by_key(eligible, key).drop("winner_copy_id")
-    versions = eligible.select(key, *ORDER).join(winners, key)
-    hot_ids = winners.filter(F.col("n_versions") > hot_threshold).select(key).withColumn("_hot", F.lit(True))
-    # hot_ids holds at most rows / hot_threshold ids, so broadcasting it is bounded.
-    tagged = versions.join(F.broadcast(hot_ids), key, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
-    cold = tagged.filter(~F.col("_hot")).withColumn(
-        "version_rank", F.row_number().over(Window.partitionBy(key).orderBy(*_order_cols())).cast("bigint")
-    )
-    hot = distributed_rank(tagged.filter(F.col("_hot")), key)
-    cols = [
+    winners = materialize(winners_by_key(eligible, key).drop("winner_copy_id"), "winners")
+    return distributed_rank(eligible.select(key, *ORDER).join(winners, key), key).select(
         key,
         "source_object",
         "source_row",
@@ -102,8 +96,7 @@ def rank_versions(eligible: DataFrame, key: str = "record_id_n", hot_threshold:
         "winner_source_object",
         "winner_source_row",
         "winner_source_sha256",
-    ]
-    return cold.select(*cols).unionByName(hot.select(*cols))
+    )
 
 
 def distributed_rank(df: DataFrame, key: str) -> DataFrame:
@@ -114,8 +107,6 @@ def distributed_rank(df: DataFrame, key: str) -> DataFrame:
     table with one row per (partition, key) gives each key's offset in earlier partitions,
     and rank = offset + position - first position in the partition + 1.
     """
-    from curata.session import materialize
-
     order = _order_cols()
     placed = df.repartitionByRange(F.col(key), *order).sortWithinPartitions(F.col(key), *order)
     placed = materialize(placed.withColumn("_pos", F.monotonically_increasing_id()))

@@ -254,7 +254,7 @@ def release_facts(spark: SparkSession, folder: str) -> DataFrame:
         "candidate_id"
     ).agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.sum("h").cast("decimal(38,0)").cast("string").alias("digest"))
     files = object_digests(spark, f"{folder}/data", glob="part-*", recursive=True).withColumn(
-        "candidate_id", F.regexp_extract("path", r"candidate_id=([^/]+)/", 1)
+        "candidate_id", F.url_decode(F.replace(F.regexp_extract("path", r"candidate_id=([^/]+)/", 1), F.lit("+"), F.lit("%2B")))
     )
     per = files.groupBy("candidate_id").agg(
         F.sum("bytes").cast("bigint").alias("bytes"), F.count(F.lit(1)).cast("bigint").alias("part_files")

@@ -18,7 +18,7 @@ from curata.operators.curation import CurationOutputs
 from curata.operators.registry import normalize_registry, registry_site_conflicts
 from curata.operators.typed import TYPED_COLUMNS, typed_records
 from curata.operators.versions import rank_versions as rank_eligible
-from curata.session import materialize, read_table, read_with_row_identity, spread
+from curata.session import input_state, materialize, read_table, read_with_row_identity
 from curata.sources import envelopes as env
 
 
@@ -30,8 +30,8 @@ def load_envelopes(spark: SparkSession, base: str) -> DataFrame:
     """
     return materialize(
         env.stage_envelopes(
-            spread(read_with_row_identity(spark, base, "obs_records")),
-            spread(read_with_row_identity(spark, base, "obs_lines")),
+            read_with_row_identity(spark, base, "obs_records"),
+            read_with_row_identity(spark, base, "obs_lines"),
             read_table(spark, base, "source_manifest"),
         )
     )
@@ -43,15 +43,15 @@ _CLASSIFIED: dict = {}
 
 
 def _run_key(spark: SparkSession, base: str, contract: Contract) -> tuple:
-    return spark.sparkContext.applicationId, base.rstrip("/"), repr(contract)
+    state = input_state(spark, base, "obs_records", "obs_lines", "source_manifest", "sensors")
+    return spark.sparkContext.applicationId, base.rstrip("/"), repr(contract), state
 
 
 def load_classified(spark: SparkSession, base: str, contract: Contract = TELEMETRY) -> DataFrame:
     """The classified records of the tables under ``base``, computed once per session.
 
-    The first call stages, classifies and materialises (a reliable checkpoint when
-    ``spark.checkpoint.dir`` is set); later calls reuse it. Call :func:`forget` after the
-    input tables change.
+    The first call stages, classifies and stores the records as Parquet; later calls reuse
+    them for as long as the files of the input tables stay the same.
     """
     key = _run_key(spark, base, contract)
     found = _CLASSIFIED.get(key)
@@ -61,13 +61,6 @@ def load_classified(spark: SparkSession, base: str, contract: Contract = TELEMET
     return found
 
 
-def forget(spark: SparkSession, base: str, contract: Contract = TELEMETRY) -> None:
-    """Drop the session's classified table of ``base`` so the next call recomputes it."""
-    found = _CLASSIFIED.pop(_run_key(spark, base, contract), None)
-    if found is not None:
-        found.unpersist()
-
-
 def load_outputs(spark: SparkSession, base: str, contract: Contract = TELEMETRY) -> CurationOutputs:
     """The three outputs, all derived from the same classified rows."""
     classified = load_classified(spark, base, contract)
@@ -92,12 +85,12 @@ def stage_envelopes(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_jsonl_lines(spark: SparkSession, base: str) -> DataFrame:
     """JSON lines parsed into the seven canonical fields; every line kept."""
-    return env.parse_jsonl_lines(spread(read_table(spark, base, "obs_lines")))
+    return env.parse_jsonl_lines(read_table(spark, base, "obs_lines"))
 
 
 def harmonize_sources(spark: SparkSession, base: str) -> DataFrame:
     """Both sources under one canonical schema with a CSV or JSONL tag."""
-    return env.harmonize_sources(read_table(spark, base, "obs_records"), spread(read_table(spark, base, "obs_lines")))
+    return env.harmonize_sources(read_table(spark, base, "obs_records"), read_table(spark, base, "obs_lines"))
 
 
 def intake_profile(spark: SparkSession, base: str) -> DataFrame:

@@ -170,7 +170,7 @@ def lineage_unpaired_runs(spark: SparkSession, base: str) -> DataFrame:
 
 def lineage_downstream_closure(spark: SparkSession, base: str) -> DataFrame:
     """Every dataset reachable downstream of every dataset, with shortest hops."""
-    return governance.lineage_downstream_closure(read_table(spark, base, "lineage_events"), checkpoint=materialize)
+    return governance.lineage_downstream_closure(read_table(spark, base, "lineage_events"))
 
 
 def plan_retention(spark: SparkSession, base: str, now=None) -> DataFrame:

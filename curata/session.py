@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,60 +24,43 @@ def read_with_row_identity(spark: SparkSession, base: str, name: str) -> DataFra
     return df.withColumn("copy_id", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read as very few splits over the cluster's cores.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder for intermediate tables, as ``spark.checkpoint.dir`` names it.
 
-    Only when fewer than a quarter of the cores would get a split (a few large row groups
-    leaving most cores idle during parsing) is the input round-robined, once, to one
-    partition per core. Inputs with more splits are returned unchanged, so large inputs
-    never pay the extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 < cores:
-        return df.repartition(cores)
-    return df
-
-
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), if any.
-
-    In local mode (one machine, so every executor sees the local file system) an unset
-    folder is replaced by a fresh temporary one; on a cluster an unset folder stays unset.
+    In local mode, where one machine does all the work, an unset folder is replaced by a new
+    temporary one. On a cluster it must be set: a machine's own folder is not visible to other
+    executors and is lost with the machine.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if found:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(found)
-        return found
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="curata-checkpoints-"))
-        return sc.getCheckpointDir()
-    return None
+    if not found and not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found or tempfile.mkdtemp(prefix="curata-checkpoints-"))
+    return found or sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh folder name under the shared checkpoint folder, for tables a job writes.
-
-    Raises when the session names no shared folder: a machine-local temporary folder is
-    not visible to other executors and would not survive their loss.
-    """
-    root = checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """A fresh folder name under the shared folder, for tables a job writes."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
+def materialize(df: DataFrame, label: str = "intermediate") -> DataFrame:
     """Compute ``df`` once, now, so several outputs see the same rows.
 
-    With a shared checkpoint folder this is a reliable checkpoint, which cuts the lineage
-    and survives the loss of executors; otherwise the rows are persisted to memory and disk
-    (lost blocks are recomputed from the lineage). ``reliable=False`` always persists: for
-    intermediates whose lineage is deterministic and cheap to replay.
+    The rows are written as Parquet to the shared folder and read back, so later readers scan only
+    the columns they use, and the loss of an executor costs nothing already written.
     """
-    if reliable and checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def input_state(spark: SparkSession, base: str, *names: str) -> tuple:
+    """What tells one state of some tables from another: the files' number, sizes and times of change."""
+    facts = []
+    for name in names:
+        files = read_table(spark, base, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        row = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+        facts.append((name, *row))
+    return tuple(facts)

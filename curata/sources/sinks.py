@@ -3,12 +3,13 @@ r"""Writers and readers of the curation outputs.
 The curated table is Parquet ordered by ``record_id``; the ledgers are CSV with a header,
 ordered by physical key, quoted so every value -- commas, quotes, newlines, leading or
 trailing spaces, empty text -- reads back unchanged. NULL is written as ``\N`` and empty
-text as ``""``, so the two stay apart (a text value of exactly ``\N`` reads back as NULL).
+text as ``""``; a text that begins with a backslash gets another one, so the three stay apart.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -29,12 +30,23 @@ def write_curated(df: DataFrame, path: str, mode: str = "errorifexists") -> None
 
 def write_ledger(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV with header, ordered by (source_object, source_row)."""
-    df.orderBy("source_object", "source_row").write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    escaped = {
+        f.name: F.when(F.col(f.name).startswith("\\"), F.concat(F.lit("\\"), f.name)).otherwise(F.col(f.name))
+        for f in df.schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
+    df.withColumns(escaped).orderBy("source_object", "source_row").write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_ledger(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a ledger written by :func:`write_ledger` back with its schema."""
-    return spark.read.options(**CSV_OPTIONS).option("emptyValue", "").option("multiLine", "true").schema(schema).csv(path)
+    rows = spark.read.options(**CSV_OPTIONS).option("emptyValue", "").option("multiLine", "true").schema(schema).csv(path)
+    plain = {
+        f.name: F.when(F.col(f.name).startswith("\\"), F.expr(f"substring(`{f.name}`, 2)")).otherwise(F.col(f.name))
+        for f in schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
+    return rows.withColumns(plain)
 
 
 def write_results(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite") -> None:

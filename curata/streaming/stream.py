@@ -24,13 +24,9 @@ def observation_streams(spark: SparkSession, base: str, max_files: int = 1) -> t
     """Streaming reads of ``obs_records`` and ``obs_lines`` under ``base``, with row identity."""
     out = []
     for name in ("obs_records", "obs_lines"):
-        schema = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet").schema
-        df = (
-            spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files)
-            .parquet(base)
-        )
+        table = f"{base.rstrip('/')}/{name}.parquet"
+        stream = spark.readStream.schema(spark.read.parquet(table).schema).option("maxFilesPerTrigger", max_files)
+        df = stream.option("recursiveFileLookup", "true").parquet(table)  # the table may be one file or a folder of files
         out.append(df.withColumn("copy_id", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))))
     return out[0], out[1]
 

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from curata.operators import curation
@@ -189,10 +190,11 @@ def test_distributed_rank_equals_window_rank(spark, sensors):
     rows = [env(i, rid(1), ingest=f"2026-01-05T10:{i % 60:02d}:{(i * 7) % 60:02d}Z", obj=OBJ_A if i % 3 else OBJ_B) for i in range(1, 400)]
     rows += [env(1000 + i, rid(2 + i % 5)) for i in range(20)]
     c = curation.classify(spark.createDataFrame(rows, SCHEMA).repartition(5), sensors).filter("key_eligible")
-    window = rank_versions(c, hot_threshold=10**9)
+    by_rank = Window.partitionBy("record_id_n").orderBy(F.desc("ingest_ts"), "source_object", "source_row")
+    window = c.select("record_id_n", "source_object", "source_row", F.row_number().over(by_rank).cast("long").alias("version_rank"))
     spark.conf.set("spark.sql.shuffle.partitions", "7")
     try:
-        split = rank_versions(c, hot_threshold=30)
+        split = rank_versions(c).select(*window.columns)
         assert sorted(map(tuple, split.collect())) == sorted(map(tuple, window.collect()))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
