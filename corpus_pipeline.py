@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from curata.llm import line_dedup, packing, quality_rules, secret_scan, similar_texts
 from curata.llm.queries import WORD_TOKENIZER, vocabulary
-from curata.llm.storage import store
-from curata.session import read_table
+from curata.session import materialize, read_table
 
 END_ID = 1
 
@@ -64,5 +63,5 @@ def run(spark: SparkSession, tables: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of a folder."""
     docs = read_table(spark, tables, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, tables), name)
+        docs = materialize(stage(spark, docs, tables), name)
     return docs

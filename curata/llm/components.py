@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curata.llm.storage import store
+from curata.session import materialize
+
 
 
 def _to_least(pairs: DataFrame) -> DataFrame:
@@ -13,7 +14,7 @@ def _to_least(pairs: DataFrame) -> DataFrame:
 
     The minima are stored before the join, so that a node with very many neighbours can be split.
     """
-    least = store(pairs.groupBy("node").agg(F.min("other").alias("least")), "least-neighbours")
+    least = materialize(pairs.groupBy("node").agg(F.min("other").alias("least")), "least-neighbours")
     return pairs.join(least.withColumn("least", F.least("node", "least")), "node")
 
 
@@ -25,13 +26,13 @@ def components(links: DataFrame) -> DataFrame:
     longest path. A component's smallest node has no row. Links with a null end or to itself are ignored.
     """
     found = links.filter(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
-    found, before = store(found.distinct(), "links"), None
+    found, before = materialize(found.distinct(), "links"), None
     while True:
         both = found.unionByName(found.select(F.col("other").alias("node"), F.col("node").alias("other")))
         large = _to_least(both).filter(F.col("other") > F.col("node")).select(F.col("other").alias("node"), F.col("least").alias("other"))
-        small = _to_least(store(large.distinct(), "links"))
+        small = _to_least(materialize(large.distinct(), "links"))
         moved = small.filter(F.col("other") != F.col("least")).select(F.col("other").alias("node"), F.col("least").alias("other"))
-        found = store(moved.unionByName(small.select("node", F.col("least").alias("other"))).distinct(), "links")
+        found = materialize(moved.unionByName(small.select("node", F.col("least").alias("other"))).distinct(), "links")
         now = found.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if now == before:
             return found.select("node", F.col("other").alias("component"))

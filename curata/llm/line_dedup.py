@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curata.llm.heavy_keys import join_per_key
-from curata.llm.storage import store
+from curata.session import materialize
 
 FILTER_BITS = 1 << 26
 """Bits of each filter (8 MB). A fuller filter suspects more lines and so shuffles more, never fewer."""
@@ -120,9 +120,9 @@ def shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars:
     spark = docs.sparkSession
     packed = spark.sparkContext.broadcast(repeat_filter(docs.select("text"), bits, min_chars))
     found = docs.mapInArrow(lambda batches: _suspects(batches, packed.value, min_chars), "doc_id long, line binary")
-    suspects = store(found.dropDuplicates(["doc_id", "line"]), "suspected-lines")
+    suspects = materialize(found.dropDuplicates(["doc_id", "line"]), "suspected-lines")
     counted = suspects.groupBy("line").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
-    shared = store(counted.filter(F.col("documents") >= min_documents), "shared-lines")
+    shared = materialize(counted.filter(F.col("documents") >= min_documents), "shared-lines")
     dropped = join_per_key(suspects, shared, "line", "documents", "doc_id").filter(F.col("keeper") != F.col("doc_id"))
     return dropped.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
 

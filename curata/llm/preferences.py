@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curata.llm.heavy_keys import join_per_key
-from curata.llm.storage import store
+from curata.session import materialize
 
 TEMPLATE = "<|{role}|>\n{text}<|end|>\n"
 
@@ -39,7 +39,7 @@ def preference_segments(turns: DataFrame, template: str = TEMPLATE) -> DataFrame
         )
         .distinct()
     )
-    rows = store(rows, "preference-turns")
+    rows = materialize(rows, "preference-turns")
     value = F.xxhash64("role", "text").cast("decimal(38,0)")
     chosen = F.col("side") == "chosen"
     compared = rows.groupBy("pair_id", "turn").agg(
@@ -56,7 +56,7 @@ def preference_segments(turns: DataFrame, template: str = TEMPLATE) -> DataFrame
         F.sum("n_rejected").alias("of_rejected"),
     )
     stated = pairs.filter(F.col("parting").isNotNull() & (F.col("of_chosen") > 0) & (F.col("of_rejected") > 0))
-    parted = join_per_key(rows, store(stated.select("pair_id", "parting", "rows"), "preference-pairs"), "pair_id", "rows", "turn")
+    parted = join_per_key(rows, materialize(stated.select("pair_id", "parting", "rows"), "preference-pairs"), "pair_id", "rows", "turn")
     shared = F.col("turn") < F.col("parting")
     part = F.when(shared, "prompt").otherwise(F.col("side"))
     before, between, after = (F.lit(piece) for piece in template.replace("{role}", "\0").replace("{text}", "\0").split("\0"))

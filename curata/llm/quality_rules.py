@@ -38,11 +38,11 @@ class Rule:
 
 
 RULES = (
-    Rule("mean_word_length", "counts.word_chars / counts.n_words", 2, 16),
-    Rule("symbols_per_word", "counts.n_symbols / counts.n_words", None, 0.25),
-    Rule("stop_words_per_word", "counts.n_stop_words / counts.n_words", 0.04, None),
-    Rule("repeated_lines", "counts.n_dup_lines / counts.n_lines", None, 0.5),
-    Rule("shouted_words", "counts.n_shouts / counts.n_words", None, 0.3),
+    Rule("mean_word_length", "try_divide(counts.word_chars, counts.n_words)", 2, 16),
+    Rule("symbols_per_word", "try_divide(counts.n_symbols, counts.n_words)", None, 0.25),
+    Rule("stop_words_per_word", "try_divide(counts.n_stop_words, counts.n_words)", 0.04, None),
+    Rule("repeated_lines", "try_divide(counts.n_dup_lines, counts.n_lines)", None, 0.5),
+    Rule("shouted_words", "try_divide(counts.n_shouts, counts.n_words)", None, 0.3),
 )
 """The default thresholds. Measures are SQL over the counts of :func:`with_counts`."""
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from curata.llm.components import components
 from curata.llm.heavy_keys import join_per_key
-from curata.llm.storage import store
 from curata.llm.word_hashes import mix, shingle_sets
+from curata.session import materialize
 
 ORDERS = (0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0)
 """Each number gives a global order of all n-grams: that of their hashes mixed with it."""
@@ -159,10 +159,10 @@ def _meetings(classes: DataFrame) -> DataFrame:
     """
     keyed = classes.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
     hosts = keyed.groupBy("key").agg(F.min("doc_id").alias("host"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = keyed.join(store(hosts.select("key", "host"), "meeting-hosts"), "key").select("host", "doc_id", "n_shingles").distinct()
-    members = store(members, "meeting-members")
+    members = keyed.join(materialize(hosts.select("key", "host"), "meeting-hosts"), "key").select("host", "doc_id", "n_shingles").distinct()
+    members = materialize(members, "meeting-members")
     large = members.groupBy("host").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("blocks")).filter("blocks > 1")
-    blocked = members.join(store(large, "large-meetings"), "host", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    blocked = members.join(materialize(large, "large-meetings"), "host", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     own = blocked.withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return own.select("doc_id", F.xxhash64("host", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"))
 
@@ -177,9 +177,9 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     """
     docs = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, n_shingles long, digest binary, keys array<long>"
-    signed = store(docs.mapInArrow(lambda batches: _signatures(batches, similarity), schema), "text-signatures")
+    signed = materialize(docs.mapInArrow(lambda batches: _signatures(batches, similarity), schema), "text-signatures")
     sized = signed.filter("n_shingles > 0").groupBy("digest")
-    classes = store(sized.agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "text-classes")
+    classes = materialize(sized.agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "text-classes")
     firsts = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     meetings = _meetings(firsts)
     placed = docs.join(meetings.groupBy("doc_id").agg(F.collect_set("meeting").alias("meetings")), "doc_id")
@@ -187,6 +187,6 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     links = rows.mapInArrow(lambda batches: _verified(batches, similarity), "a long, b long")
     reached = components(links)
     linked = classes.join(reached, F.col("first_id") == F.col("node"), "left")
-    labelled = store(linked.select("digest", "copies", F.coalesce("component", "first_id").alias("component_id")), "text-components")
+    labelled = materialize(linked.select("digest", "copies", F.coalesce("component", "first_id").alias("component_id")), "text-components")
     every = join_per_key(signed.select("doc_id", "n_shingles", "digest"), labelled, "digest", "copies", "doc_id")
     return every.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curata.llm.heavy_keys import join_per_key
-from curata.llm.storage import store
+from curata.session import materialize
 
 WIDE_SUFFIXES = ("example.com", "example.net", "example.org", "co.uk", "com.au", "co.jp", "github.io")
 """Suffixes of two labels under which domains are registered; elsewhere the last label is the suffix."""
@@ -54,10 +54,10 @@ def _levels(host: Column, wide: Sequence[str]) -> tuple[Column, Column]:
     return last(size + 1), last(size)
 
 
-def _shrunk(groups: DataFrame, parent: Column) -> DataFrame:
+def _shrunk(groups: DataFrame, parent: Column, evidence: Column) -> DataFrame:
     """Add ``mean`` and ``strength`` of each group's share of bad pages, shrunk towards ``parent``.
 
-    The parent counts for as many pages as make the groups' spread around it likely: the method of
+    The parent counts for no more pages than its ``evidence`` has beside the group. Up to that it counts for as many pages as make the groups' spread around it likely: the method of
     moments over all groups. That is one row, whatever the number of groups.
     """
     rows = groups.withColumn("_parent", parent)
@@ -70,8 +70,9 @@ def _shrunk(groups: DataFrame, parent: Column) -> DataFrame:
     between, chance, most = (value or 0.0 for value in moments)
     excess = between - chance
     weight = min(max((most - between) / excess, STRENGTHS[0]), STRENGTHS[1]) if excess > 0 else STRENGTHS[1]
-    total = F.col("pages") + F.lit(weight)
-    return rows.withColumns({"mean": (F.col("bad") + weight * F.col("_parent")) / total, "strength": total}).drop("_parent")
+    prior = F.least(F.lit(weight), F.greatest(evidence - F.col("pages"), F.lit(STRENGTHS[0])))
+    total = F.col("pages") + prior
+    return rows.withColumns({"mean": (F.col("bad") + prior * F.col("_parent")) / total, "strength": total}).drop("_parent")
 
 
 def host_reputations(outcomes: DataFrame, wide: Sequence[str] = WIDE_SUFFIXES) -> DataFrame:
@@ -82,15 +83,16 @@ def host_reputations(outcomes: DataFrame, wide: Sequence[str] = WIDE_SUFFIXES) -
     known = outcomes.filter(F.col("host").isNotNull() & F.col("bad").isNotNull())
     counted = known.groupBy("host").agg(F.count(F.lit(1)).alias("pages"), F.sum(F.col("bad").cast("long")).alias("bad"))
     domain, suffix = _levels(F.col("host"), wide)
-    hosts = store(counted.withColumns({"domain": domain, "suffix": suffix}), "labelled-hosts")
+    hosts = materialize(counted.withColumns({"domain": domain, "suffix": suffix}), "labelled-hosts")
     sums = [F.sum("pages").alias("pages"), F.sum("bad").alias("bad")]
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
     pages, bad = suffixes.agg(*sums).first()
     overall = F.lit((bad + 1) / (pages + 2) if pages else 0.5)
-    above = _shrunk(suffixes, overall).select("suffix", F.col("mean").alias("above"))
-    middle = _shrunk(domains.join(above, "suffix"), F.col("above")).select("domain", F.col("mean").alias("above"))
-    judged = _shrunk(hosts.join(middle, "domain"), F.col("above"))
+    parent = [F.col("mean").alias("above"), F.col("strength").alias("evidence")]
+    above = _shrunk(suffixes, overall, F.lit(pages or 0)).select("suffix", *parent)
+    middle = _shrunk(domains.join(above, "suffix"), F.col("above"), F.col("evidence")).select("domain", *parent)
+    judged = _shrunk(hosts.join(middle, "domain"), F.col("above"), F.col("evidence"))
     deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("strength") + 1))
     return judged.select("host", "pages", "mean", F.greatest(F.col("mean") - BOUND_SD * deviation, F.lit(0.0)).alias("lower"))
 
