@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import exp
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,6 @@ from curata.session import materialize
 
 ORDERS = (0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0)
 """Each number gives a global order of all n-grams: that of their hashes mixed with it."""
-SPARE_PARTS = 2
 GROUP_SHINGLES = 2_000_000
 """N-grams compared in one task at most; a larger meeting is split in blocks, and every two blocks meet."""
 
@@ -42,6 +42,15 @@ class Similarity:
         """N-grams in one set only, at most, for two similar sets of which the smaller has up to ``size``."""
         return (size + size * 100 // self.percent) * (100 - self.percent) // (100 + self.percent)
 
+    def parts(self, bound: int) -> tuple[int, int]:
+        """Into how many parts sets of a size band are dealt, and how many of those are spare.
+
+        There are more spare parts than a set of the band is likely to leave empty.
+        """
+        needed = self.most_differing(bound) + 1
+        spare = 2 + int(2 * needed * exp(-bound / 1.5 / needed))
+        return needed + spare, spare
+
     def prefix(self, size: int) -> int:
         """So many first n-grams of a set, in any order, have one in common with every similar set."""
         return size - -(-size * self.percent // 100) + 1
@@ -68,12 +77,12 @@ def part_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(1)), dtype=np.uint64)])
     keys = []
     for bound in _bands(len(shingles), similarity):
-        n = similarity.most_differing(bound) + 1 + SPARE_PARTS
+        n, spare = similarity.parts(bound)
         edges = np.arange(1, n, dtype=np.uint64) * np.uint64((1 << 64) // n)
         cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
         parts = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(np.arange(n, dtype=np.uint64) + np.uint64(bound << 32)))
         full = cuts[1:] > cuts[:-1]
-        keys.append(parts if n - full.sum() > SPARE_PARTS else parts[full])
+        keys.append(parts if n - full.sum() > spare else parts[full])
     return np.concatenate(keys)
 
 
