@@ -16,9 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
 """Text encoded at once; a longer text is a slice of its own."""
-MEMORY_WORDS = 500_000
+MEMORY_WORDS = 250_000
 """Words that a worker remembers before it starts anew."""
 _MARKS = ".,;:!?*$%&#"
 
@@ -49,8 +49,9 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.lower_ascii = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.lower_ascii.normalizer = None
+        self.tokenizer = Tokenizer.from_file(path)
+        self.lower_ascii = Tokenizer(self.tokenizer.model)  # the same model, without normalising
+        self.lower_ascii.pre_tokenizer = self.tokenizer.pre_tokenizer
         ends = [token for token in self.tokenizer.get_vocab() if token.endswith("</w>")]
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[self.tokenizer.token_to_id(token) for token in ends]] = True
