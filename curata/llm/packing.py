@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from curata.llm.token_files import encoded, id_type
 
 CAPACITY = 2048
-GROUP_DOCUMENTS = 2048
+GROUP_DOCUMENTS = 1024
 """Expected documents in a group."""
 SPARE = 16
 """Bins of a group with more room left than this are poured together."""

@@ -52,6 +52,7 @@ def encoded(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> I
                 whole[:-1], whole[-1] = ids[low:high], end_id
                 yield doc_ids[at], whole
                 at += 1
+        pa.default_memory_pool().release_unused()
 
 
 def _train(docs: DataFrame, tokenizer: str, end_id: int, width: np.dtype) -> bytes:
