@@ -36,30 +36,29 @@ def _keys(text: str | None, min_chars: int) -> list[bytes | None]:
     return keys
 
 
-def _bits(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Two filter positions of each hash."""
+def _places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two filter positions of each hash: bytes, and the bit in each."""
     size = np.uint64(bits)
-    return np.stack([hashes % size, (hashes >> np.uint64(32)) * np.uint64(0x9E3779B1) % size])
+    at = np.stack([hashes % size, (hashes >> np.uint64(32)) * np.uint64(0x9E3779B1) % size])
+    return (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
 
 
 def _seen(batches: Iterator[pa.RecordBatch], bits: int, min_chars: int) -> Iterator[pa.RecordBatch]:
     """One task's filters, in segments: bits set once or more, and bits set again."""
-    once, twice = np.zeros(bits, bool), np.zeros(bits, bool)
+    once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
     for batch in batches:
         for text in batch.column(0):
             found = {xxhash.xxh3_64_intdigest(key) for key in _keys(text.as_py(), min_chars) if key is not None}
             if found:
-                at = _bits(np.fromiter(found, np.uint64, len(found)), bits)
-                again = at[:, once[at].all(axis=0)]
-                twice[again] = True
-                once[at] = True
-    width = bits // SEGMENTS
+                at, masks = _places(np.fromiter(found, np.uint64, len(found)), bits)
+                again = (once[at] & masks > 0).all(axis=0)
+                np.bitwise_or.at(twice, at[:, again], masks[:, again])
+                np.bitwise_or.at(once, at, masks)
+    width = bits // SEGMENTS // 8
     for k in range(SEGMENTS):
         part = slice(k * width, (k + 1) * width)
         if once[part].any():
-            yield pa.RecordBatch.from_pydict(
-                {"segment": pa.array([k], pa.int32()), "once": [np.packbits(once[part]).tobytes()], "twice": [np.packbits(twice[part]).tobytes()]}
-            )
+            yield pa.RecordBatch.from_pydict({"segment": pa.array([k], pa.int32()), "once": [once[part].tobytes()], "twice": [twice[part].tobytes()]})
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,8 +102,8 @@ def _suspects(batches: Iterator[pa.RecordBatch], packed: np.ndarray, min_chars:
             keys = list({key for key in _keys(text.as_py(), min_chars) if key is not None})
             if keys and doc_id is not None:
                 hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
-                at = _bits(hashes, 8 * len(packed)).astype(np.int64)
-                repeated = (packed[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).all(axis=0)
+                at, masks = _places(hashes, 8 * len(packed))
+                repeated = (packed[at] & masks > 0).all(axis=0)
                 found = [_digest(keys[i]) for i in np.flatnonzero(repeated)]
                 digests += found
                 ids += [doc_id] * len(found)

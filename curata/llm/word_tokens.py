@@ -7,6 +7,7 @@ words it has met and calls the tokenizers library for new ones only.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -116,5 +117,9 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """The worker's tokenizer, kept between tasks."""
+    """The worker's tokenizer, kept between tasks.
+
+    Spark runs one task per core, so threads of the library's own would only take more memory.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(path)
