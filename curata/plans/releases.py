@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from curata.contract import TELEMETRY, Contract
 from curata.operators import candidates as cand
-from curata.operators import gate, governance, quality
-from curata.session import materialize, read_table
+from curata.operators import candidate_history, gate, governance, quality
+from curata.session import read_table
+from curata.sources import objects
 
 
 def _candidates(spark, base):
@@ -109,6 +110,29 @@ def privacy_scan(spark: SparkSession, base: str) -> DataFrame:
     return cand.privacy_scan(_candidates(spark, base))
 
 
+def candidate_integrity(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each candidate still is what its manifest describes."""
+    return candidate_history.candidate_integrity(_candidates(spark, base), read_table(spark, base, "candidate_manifest"))
+
+
+def diff_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Rows that differ between each candidate and the one before it in its batch."""
+    return candidate_history.diff_candidates(_candidates(spark, base))
+
+
+def candidate_release_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every gate decision over time, with the reasons that came and went."""
+    return candidate_history.release_history(read_table(spark, base, "gate_decisions"))
+
+
+def verify_landed_objects(spark: SparkSession, base: str) -> DataFrame:
+    """Size and digest of every delivered object against the trusted manifest."""
+    stored = read_table(spark, base, "landed_objects").select(
+        F.col("object_key").alias("path"), F.length("content").cast("bigint").alias("bytes"), F.sha2("content", 256).alias("sha256")
+    )
+    return objects.verify_objects(stored, read_table(spark, base, "landed_manifest"))
+
+
 # ---------------------------------------------------------------- gate
 
 
