@@ -2,7 +2,8 @@
 
 A window slides over every long string of key characters; the Shannon entropy of its characters is
 kept up by adding the one that enters and taking away the one that leaves. Which entropy counts as
-random depends on the characters of the string. Listed harmless forms are passed over.
+random depends on the characters of the string. Listed harmless forms are passed over, but not what
+stands beside them.
 """
 
 from __future__ import annotations
@@ -30,18 +31,24 @@ WINDOW = 20
 LEAST_ENTROPY = (
     (re.compile(r"[0-9]+"), None),
     (re.compile(r"[0-9a-fA-F]+"), 2.8),
-    (re.compile(r"[A-Za-z_/=+-]+"), None),
+    (re.compile(r"[A-Za-z_/=+-]+"), 3.95),
     (re.compile(r"[A-Za-z0-9]+"), 3.6),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.8),
 )
 """Bits per character from which a window looks random, for the first class that has all its
-characters; None: never, as for numbers, words and paths."""
+characters; None: never, as for numbers. Letters alone need the most, as words and paths have many
+different ones too."""
 
 HARMLESS = (
-    r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",  # UUIDs
-    r"(?:sha(?:1|256|384|512)|md5)[-_=/].*",  # checksums that say so
-    r"(?i:.*(?:example|placeholder|xxxx|0123456789|abcdefgh).*)",
+    r"(?<![0-9A-Za-z])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9A-Za-z])",  # UUIDs
+    *(  # checksums that say so, in hexadecimal or base64
+        rf"(?<![0-9A-Za-z]){name}[-_=/](?:[0-9a-fA-F]{{{2 * size}}}|[A-Za-z0-9+/_-]{{{-(-size * 4 // 3)}}}={{0,2}})(?![0-9A-Za-z])"
+        for name, size in (("md5", 16), ("sha1", 20), ("sha256", 32), ("sha384", 48), ("sha512", 64))
+    ),
+    r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",  # the key printed in public manuals
+    r"(?i:example|placeholder|x{4,}|0123456789|abcdefgh(?:ijklmnopqrstuvwxyz)?)",
 )
+"""Each covers only the part of a string that it matches; the rest is judged on its own."""
 
 
 def random_parts(text: str, window: int = WINDOW) -> Iterator[tuple[int, int]]:
@@ -70,6 +77,16 @@ def random_parts(text: str, window: int = WINDOW) -> Iterator[tuple[int, int]]:
         yield begin, end
 
 
+def _uncovered(begin: int, end: int, covers: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What the ``covers`` leave of a span."""
+    for first, last in sorted(covers):
+        if first > begin:
+            yield begin, first
+        begin = max(begin, last)
+    if begin < end:
+        yield begin, end
+
+
 def find_secrets(text: str, harmless: re.Pattern) -> list[tuple[int, str, int]]:
     """Spans of one text as (start, kind, end) in code points, in order."""
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
@@ -77,8 +94,10 @@ def find_secrets(text: str, harmless: re.Pattern) -> list[tuple[int, str, int]]:
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     known = sorted((start, end) for start, _, end in found)
     for m in _CANDIDATE.finditer(text):
-        if not harmless.fullmatch(m[0]) and not any(start < m.end() and m.start() < end for start, end in known):
-            found += [(m.start() + begin, 3, m.start() + end) for begin, end in random_parts(m[0])]
+        covers = [(start, end) for start, end in known if start < m.end() and m.start() < end]
+        covers += [(m.start() + part.start(), m.start() + part.end()) for part in harmless.finditer(m[0])]
+        for first, last in _uncovered(*m.span(), covers):
+            found += [(first + begin, 3, first + end) for begin, end in random_parts(text[first:last])]
     return [(start, KINDS[kind], end) for start, kind, end in sorted(found)]
 
 
@@ -87,7 +106,7 @@ def secret_spans(text: Column, harmless: tuple[str, ...] = HARMLESS) -> Column:
 
     Kinds: ``assign`` (a value given to a password, secret, token or API key), ``access`` (an access
     key id), ``hex`` (24 or more hexadecimal digits) and ``entropy`` (strings that look random,
-    but for the ``harmless`` forms and what another kind covers). An empty or null text has none.
+    but for the parts that a ``harmless`` form or another kind covers). An empty or null text has none.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
