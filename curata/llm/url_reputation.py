@@ -1,7 +1,7 @@
 """URL filters: fixed rules by host and path, then the reputation of the host.
 
 A host's reputation starts from its registered domain's, which starts from its suffix's, which
-starts from all pages'. Each level is a beta distribution over the share of bad pages; how strongly
+starts from all pages', so a host without labelled pages is judged by the levels above it. Each level is a beta distribution over the share of bad pages; how strongly
 it holds its children back is estimated from how much they differ (empirical Bayes). A page is
 blocked when even the lower bound of its host's share of bad pages is high.
 """
@@ -58,11 +58,12 @@ def _shrunk(groups: DataFrame, parent: Column, evidence: Column) -> DataFrame:
     """Add ``mean`` and ``strength`` of each group's share of bad pages, shrunk towards ``parent``.
 
     The parent counts for no more pages than its ``evidence`` has beside the group. Up to that it counts for as many pages as make the groups' spread around it likely: the method of
-    moments over all groups. That is one row, whatever the number of groups.
+    moments over all groups with pages. That is one row, whatever the number of groups. A group
+    without pages has its parent's mean, held as strongly as the parent counts.
     """
     rows = groups.withColumn("_parent", parent)
     share, spread = F.col("bad") / F.col("pages"), F.col("_parent") * (1 - F.col("_parent"))
-    moments = rows.agg(
+    moments = rows.filter("pages > 0").agg(
         F.sum(F.col("pages") * (share - F.col("_parent")) ** 2).alias("between"),
         F.sum(spread).alias("chance"),
         F.sum(F.col("pages") * spread).alias("most"),
@@ -75,16 +76,21 @@ def _shrunk(groups: DataFrame, parent: Column, evidence: Column) -> DataFrame:
     return rows.withColumns({"mean": (F.col("bad") + prior * F.col("_parent")) / total, "strength": total}).drop("_parent")
 
 
-def host_reputations(outcomes: DataFrame, wide: Sequence[str] = WIDE_SUFFIXES) -> DataFrame:
-    """Reputation of each labelled host: ``host``, ``pages``, ``mean`` share of bad pages and its ``lower`` bound.
+def host_reputations(outcomes: DataFrame, wide: Sequence[str] = WIDE_SUFFIXES, others: DataFrame | None = None) -> DataFrame:
+    """Reputation of each labelled host and of each ``host`` of ``others``: ``host``, ``pages``, ``mean`` share of bad pages and its ``lower`` bound.
 
-    ``outcomes`` has ``host`` and ``bad`` (boolean); rows with a null in either are left out.
+    ``outcomes`` has ``host`` and ``bad`` (boolean); rows with a null in either are left out. A host
+    without labelled pages (``pages`` is 0) has the reputation that its domain, or else its suffix, or
+    else all pages lead to expect.
     """
     known = outcomes.filter(F.col("host").isNotNull() & F.col("bad").isNotNull())
-    counted = known.groupBy("host").agg(F.count(F.lit(1)).alias("pages"), F.sum(F.col("bad").cast("long")).alias("bad"))
-    domain, suffix = _levels(F.col("host"), wide)
-    hosts = materialize(counted.withColumns({"domain": domain, "suffix": suffix}), "labelled-hosts")
     sums = [F.sum("pages").alias("pages"), F.sum("bad").alias("bad")]
+    marks = known.select("host", F.lit(1).alias("pages"), F.col("bad").cast("int").alias("bad"))
+    if others is not None:
+        marks = marks.unionByName(others.select("host", F.lit(0).alias("pages"), F.lit(0).alias("bad")))
+    counted = marks.groupBy("host").agg(*sums)
+    domain, suffix = _levels(F.col("host"), wide)
+    hosts = materialize(counted.withColumns({"domain": domain, "suffix": suffix}), "judged-hosts")
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
     pages, bad = suffixes.agg(*sums).first()
@@ -101,13 +107,13 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, blocked: Sequence[str], al
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``) to every page.
 
     The longest matching rule decides. Without one, a page is blocked when the lower bound of its
-    host's share of bad pages exceeds ``MOST_BAD``. Hosts without labelled pages are allowed, as
-    their bound cannot be high, and so are null URLs and those without a host.
+    host's share of bad pages exceeds ``MOST_BAD``; for a host without labelled pages the levels above
+    it give the bound. Null URLs and those without a host are allowed.
     """
     host, path = url_parts(F.col(f"`{url}`"))
     parts = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
-    sizes = parts.groupBy("host").agg(F.count(F.lit(1)).alias("_size"))
-    bounds = host_reputations(outcomes).select("host", F.col("lower").alias("_lower")).join(sizes, "host")
+    sizes = materialize(parts.filter("host != ''").groupBy("host").agg(F.count(F.lit(1)).alias("_size")), "page-hosts")
+    bounds = host_reputations(outcomes, others=sizes).select("host", F.col("lower").alias("_lower")).join(sizes, "host")
     judged = join_per_key(parts, bounds, "host", "_size", "path")
     rule = matching_rule(F.col("host"), F.col("path"), [*blocked, *allowed])
     by_rule = F.when(F.col("rule").isin(*allowed), "allow").when(F.col("rule").isNotNull(), "block")

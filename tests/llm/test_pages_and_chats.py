@@ -27,6 +27,19 @@ def test_urls_are_judged_by_rule_and_then_by_reputation(spark):
     assert url_reputation.judge_urls(pages.drop("_size"), outcomes.limit(0), ["net/"], []).count() == len(urls)
 
 
+def test_new_hosts_are_judged_by_the_levels_above_them(spark):
+    urls = ["https://new.bad.org/x", "https://new.good.org/x", "https://other.com/x", "https://fresh.worse/x", "https://first.unseen/x", "x"]
+    pages = spark.createDataFrame([(url,) for url in urls], "url string")
+    marks = [(f"{name}.bad.org", True) for name in "abcd" for _ in range(20)] + [("good.org", False)] * 80 + [("fine.com", False)] * 80
+    marks += [(f"{name}.worse", True) for name in "abcd" for _ in range(20)]
+    outcomes = spark.createDataFrame(marks, "host string, bad boolean")
+    found = {r.url: r.verdict for r in url_reputation.judge_urls(pages, outcomes, [], []).collect()}
+    assert found == dict(zip(urls, ["block", "allow", "allow", "block", "allow", "allow"]))
+    alone = {r.host: r.lower for r in url_reputation.host_reputations(outcomes).collect()}
+    joined = {r.host: r.lower for r in url_reputation.host_reputations(outcomes, others=spark.createDataFrame([("new.bad.org",)], "host string")).collect()}
+    assert alone == {host: joined[host] for host in alone} and joined.keys() - alone.keys() == {"new.bad.org"}
+
+
 def test_prompt_is_the_longest_common_prefix(spark):
     # These chat turns are made up for the test.
     rows = [
