@@ -35,9 +35,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates (five-word sequences, 80 %)."""
-    groups = similar_texts.similar_groups(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep the last document of each group of near duplicates (five-word sequences, 80 %).
+
+    A shared line stays in the last document that holds it, so that one must outlast its earlier copies.
+    """
+    last = similar_texts.similar_groups(docs).groupBy("component_id").agg(F.max("doc_id").alias("doc_id"))
+    return docs.join(last.select("doc_id"), "doc_id", "left_semi")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
