@@ -57,15 +57,16 @@ class Similarity:
 
 
 def _bands(size: int, similarity: Similarity) -> Iterator[int]:
-    """Upper bounds of the size bands in which a set meets others: its own, and the next lower one
-    when that has sets of a similar size."""
+    """Upper bounds of the size bands in which a set meets others: its own, and all lower ones that
+    have sets of a similar size."""
     least = -(-size * similarity.percent // 100)
     bound = 8
     while bound < least:
         bound += bound // 2
     yield bound
-    if bound < size:
-        yield bound + bound // 2
+    while bound < size:
+        bound += bound // 2
+        yield bound
 
 
 def part_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
