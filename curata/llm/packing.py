@@ -19,7 +19,9 @@ from curata.llm.token_files import encoded, id_type
 
 CAPACITY = 2048
 GROUP_DOCUMENTS = 1024
-"""Expected documents in a group."""
+"""Expected documents in a group, at most."""
+GROUP_BYTES = 8 << 20
+"""Expected UTF-8 bytes of text in a group, at most, so that long documents make more groups."""
 SPARE = 16
 """Bins of a group with more room left than this are poured together."""
 PIECES = "doc_id long, start long, doc_tokens long, ids binary"
@@ -120,7 +122,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY)
     sequence and ``ids`` (little-endian unsigned 32-bit integers). A null or empty text is its end id
     alone; rows with one id are documents of their own; an empty table gives no pieces.
     """
-    groups = max(1, -(-docs.count() // GROUP_DOCUMENTS))
+    count, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    groups = max(1, -(-count // GROUP_DOCUMENTS), -(-size // GROUP_BYTES))
     texts, width = docs.select(F.col("doc_id").cast("long"), "text"), id_type(tokenizer, end_id)
     pieces = texts.mapInArrow(partial(_cut, tokenizer=tokenizer, end_id=end_id, capacity=capacity, width=width), PIECES)
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups)))

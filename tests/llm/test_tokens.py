@@ -61,6 +61,13 @@ def test_every_id_is_packed_once_without_gaps(documents, tokenizers, word_ids):
     assert packing.pack(documents([]), os.path.join(tokenizers, "word_bpe_49k.json"), end_id=1).count() == 0
 
 
+def test_few_long_documents_are_packed_in_several_groups(documents, tokenizers):
+    docs = documents([(i, f"document {i} has many words, " * 200_000) for i in range(4)])
+    rows = packing.pack(docs, os.path.join(tokenizers, "word_bpe_49k.json"), end_id=1).select("doc_id", "length", "doc_tokens", "sequence_id").collect()
+    assert len({row.sequence_id >> 32 for row in rows}) > 1
+    assert sum(row.length for row in rows) == sum({row.doc_id: row.doc_tokens for row in rows}.values())
+
+
 def test_first_fit_decreasing_equals_a_plain_search():
     sizes = np.random.default_rng(5).integers(1, 100, 300)
     bins: list[list[int]] = []
