@@ -25,22 +25,28 @@ STOP_WORDS = (
     *("el", "los", "las", "y", "del", "se", "por", "con", "para", "una", "su", "al", "lo", "como", "es", "no"),
     *("der", "die", "das", "und", "den", "von", "zu", "mit", "sich", "ein", "eine", "nicht", "dem", "auf", "im", "für", "ist"),
 )
+STOP_WORD_LANGUAGES = ("en", "eng", "fr", "fra", "fre", "es", "spa", "de", "deu", "ger")
+"""ISO 639 codes of the languages that the stop words cover."""
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A document passes when ``measure`` lies between ``least`` and ``most``; None leaves a side open."""
+    """A document passes when ``measure`` lies between ``least`` and ``most``; None leaves a side open.
+
+    With ``languages``, documents known to be in another language pass.
+    """
 
     name: str
     measure: str
     least: float | None = None
     most: float | None = None
+    languages: tuple[str, ...] | None = None
 
 
 RULES = (
     Rule("mean_word_length", "try_divide(counts.word_chars, counts.n_words)", 2, 16),
     Rule("symbols_per_word", "try_divide(counts.n_symbols, counts.n_words)", None, 0.25),
-    Rule("stop_words_per_word", "try_divide(counts.n_stop_words, counts.n_words)", 0.04, None),
+    Rule("stop_words_per_word", "try_divide(counts.n_stop_words, counts.n_words)", 0.04, None, STOP_WORD_LANGUAGES),
     Rule("repeated_lines", "try_divide(counts.n_dup_lines, counts.n_lines)", None, 0.5),
     Rule("shouted_words", "try_divide(counts.n_shouts, counts.n_words)", None, 0.3),
 )
@@ -111,17 +117,24 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return windowed.select("row", F.explode_outer(F.array(struct)).alias("counts")).select("row.*", "counts")
 
 
-def with_verdict(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
+def with_verdict(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", lang: str = "lang") -> DataFrame:
     """Add ``counts``, ``base_failed`` and ``kept``, compiling the table of rules into one projection.
 
     The basic limits fail below 20 words, or with over 30 % of the words in repeated windows. A
     document is kept when it meets them and every rule; a measure that is null (division by
-    zero) fails its rule. Columns of those three names are replaced, others kept.
+    zero) fails its rule. Columns of those three names are replaced, others kept. The language of a
+    document is the code that ``lang`` begins with, as in ``en-GB``; it is unknown without that column.
     """
     counted = with_counts(docs.drop("base_failed", "kept"), text)
     words = F.col("counts.n_words")
     base_failed = (words < 20) | (100 * F.col("counts.n_repeat_words") > 30 * words)
-    tests = [F.expr(f"{rule.measure} >= {rule.least}") for rule in rules if rule.least is not None]
-    tests += [F.expr(f"{rule.measure} <= {rule.most}") for rule in rules if rule.most is not None]
+    code = F.nullif(F.lower(F.regexp_extract(F.col(f"`{lang}`"), "^[A-Za-z]*", 0)), F.lit("")) if lang in counted.columns else None
+
+    def test(rule: Rule, limit: str) -> Column:
+        within = F.expr(f"{rule.measure} {limit}")
+        return within if rule.languages is None or code is None else F.coalesce(~code.isin(*rule.languages), F.lit(False)) | within
+
+    tests = [test(rule, f">= {rule.least}") for rule in rules if rule.least is not None]
+    tests += [test(rule, f"<= {rule.most}") for rule in rules if rule.most is not None]
     passed = F.coalesce(reduce(Column.__and__, tests, F.lit(True)), F.lit(False))
     return counted.withColumns({"base_failed": base_failed, "kept": ~base_failed & passed})
