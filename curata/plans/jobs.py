@@ -293,14 +293,21 @@ def verify_release(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def latest_reviews(reviews: DataFrame) -> DataFrame:
+    """The newest review of each candidate, with its digest as text like that of :func:`candidate_digests`."""
+    newest = F.max(F.struct("reviewed_at", "review_id", F.col("candidate_digest").cast("string").alias("candidate_digest"), "decision"))
+    return reviews.groupBy("candidate_id").agg(newest.alias("r")).select("candidate_id", "r.candidate_digest", "r.decision")
+
+
 def publish_gate_passing(spark: SparkSession, base: str, release_id: str = "release-1") -> tuple[str, DataFrame]:
-    """Gate every candidate and publish the passing ones; returns (release folder, manifest)."""
+    """Gate every candidate and publish the passing ones that their owner approved; returns (release folder, manifest)."""
     from curata.plans.releases import _gate_inputs
 
     inputs = _gate_inputs(spark, base)
     decisions = materialize(gate.release_gate(**inputs))
     root = scratch_path(spark, "releases")
-    manifest = publish_release(spark, inputs["candidate_rows"], decisions, root, release_id)
+    approvals = latest_reviews(read_table(spark, base, "owner_reviews"))
+    manifest = publish_release(spark, inputs["candidate_rows"], decisions, root, release_id, approvals)
     return f"{root}/{release_id}", manifest
 
 

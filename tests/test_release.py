@@ -347,3 +347,19 @@ def test_curated_output_scores_perfectly_on_the_rules_it_enforces(spark, sf001):
         if rule != "Q_TIMELINESS":
             assert r.after_value == 1.0, rule
         assert r.after_numerator <= r.after_denominator
+
+
+def test_a_later_rejection_by_the_owner_keeps_a_candidate_from_being_published(spark, sf001, tmp_path):
+    from pathlib import Path
+
+    from curata.plans import jobs
+
+    assert [r.candidate_id for r in jobs.publish_release_job(spark, sf001).collect()] == ["cand-000-000"]
+    for table in Path(sf001).iterdir():
+        if table.name != "owner_reviews.parquet":
+            (tmp_path / table.name).symlink_to(table)
+    # The later rejections are made up for the test.
+    reviews = spark.read.parquet(f"{sf001}/owner_reviews.parquet")
+    later = reviews.withColumns({"reviewed_at": F.col("reviewed_at") + F.expr("INTERVAL 900 DAYS"), "decision": F.lit("REJECTED")})
+    reviews.unionByName(later).write.parquet(str(tmp_path / "owner_reviews.parquet"))
+    assert jobs.publish_release_job(spark, str(tmp_path)).collect() == []
