@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import digest_index, line_dedup, packing, quality_rules, secret_scan, sentence_pieces, similar_texts, token_files, url_reputation
+from curata.llm import digest_index, line_dedup, packing, quality_rules, repeated_text, secret_scan, sentence_pieces, similar_texts, token_files, url_reputation
 from curata.session import read_table, scratch_path
 
 WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
@@ -103,3 +103,9 @@ def link_similar_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents linked by 90 % or more of their three-word sequences."""
     similarity = similar_texts.Similarity(words=3, percent=90)
     return similar_texts.similar_groups(read_table(spark, tables, "documents"), similarity)
+
+
+def drop_repeated_text(spark: SparkSession, tables: str) -> DataFrame:
+    """What every document loses when text of 100 bytes or more that occurs earlier is removed, with a digest of the rest."""
+    cleaned = repeated_text.drop_repeats(read_table(spark, tables, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
