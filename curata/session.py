@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` under the folder ``base``."""
@@ -45,15 +49,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """What is written meanwhile leaves no shuffle files behind; otherwise they stay until the driver collects its garbage."""
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+
+
 def materialize(df: DataFrame, label: str = "intermediate") -> DataFrame:
     """Compute ``df`` once, now, so several outputs see the same rows.
 
     The rows are written as Parquet to the shared folder and read back, so later readers scan only
     the columns they use, and the loss of an executor costs nothing already written.
     """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, label)
+    with shuffle_files_freed(spark):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def input_state(spark: SparkSession, base: str, *names: str) -> tuple:
