@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curata.session import materialize
 from curata.sources.envelopes import FIELDS
+from curata.sources.records import chunk_states, file_chunks, named_fields, split_records
 
 
 def with_line_numbers(df: DataFrame) -> DataFrame:
@@ -47,22 +49,13 @@ def _keyed(df: DataFrame, object_key) -> DataFrame:
 def read_csv_records(spark: SparkSession, paths, object_key=None) -> DataFrame:
     """CSV objects as ``obs_records`` rows: fields matched by header name, all text.
 
+    Each file's own header decides the order of its fields, and quoted fields may hold line breaks.
     Short rows give NULL for missing fields; unknown columns are dropped. ``object_key``
     maps the file path column to the object key (for example, a storage URI prefix).
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
-    present = set(raw.columns)
-    fields = [F.col(f) if f in present else F.lit(None).cast("string").alias(f) for f in FIELDS]
-    numbered = with_line_numbers(raw.select(*fields, "_metadata"))
-    return _keyed(numbered.select("source_object", "source_row", *FIELDS), object_key)
+    chunks = materialize(file_chunks(spark, paths), "csv-chunks")
+    rows = named_fields(split_records(chunks, materialize(chunk_states(chunks), "csv-states")), FIELDS)
+    return _keyed(rows.withColumnRenamed("object_key", "source_object"), object_key)
 
 
 def read_jsonl_lines(spark: SparkSession, paths, object_key=None) -> DataFrame:

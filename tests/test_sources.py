@@ -49,6 +49,20 @@ def test_csv_rows_matched_by_header_and_numbered(spark):
     assert got[1].event_time is None
 
 
+def test_csv_files_keep_their_own_column_order_and_line_breaks(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    _write(folder, "a.csv", 'unit,reading,record_id\nC,1,R1\nF,"2\n,5",R2\n')
+    _write(folder, "b.csv", 'record_id,unit,more\r\nR3,C,x\r\nR4\r\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16")
+    try:
+        got = read_csv_records(spark, folder, strip_prefix("file:" + folder + "/")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {(r.source_object, r.source_row, r.record_id, r.unit, r.reading) for r in got} == {
+        ("a.csv", 1, "R1", "C", "1"), ("a.csv", 2, "R2", "F", "2\n,5"), ("b.csv", 1, "R3", "C", None), ("b.csv", 2, "R4", None, None),
+    }
+
+
 def test_ledger_csv_round_trip_keeps_values(spark):
     folder = tempfile.mkdtemp(prefix="ledger-")
     rows = [
