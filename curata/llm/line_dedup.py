@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curata.llm.heavy_keys import join_per_key
+from curata.llm.worker_memory import giving_back
 from curata.session import materialize
 
 FILTER_BITS = 1 << 26
@@ -81,7 +82,7 @@ def repeat_filter(texts: DataFrame, bits: int = FILTER_BITS, min_chars: int = MI
 
     The filter has ``bits`` bits whatever the input's size, so it may go through the driver.
     """
-    seen = texts.mapInArrow(lambda batches: _seen(batches, bits, min_chars), "segment int, once binary, twice binary")
+    seen = texts.mapInArrow(lambda batches: giving_back(_seen(batches, bits, min_chars)), "segment int, once binary, twice binary")
     merged = seen.repartition(SEGMENTS, "segment").mapInArrow(_merged, "segment int, twice binary")
     width = bits // SEGMENTS // 8
     packed = np.zeros(bits // 8, np.uint8)
@@ -118,7 +119,7 @@ def shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars:
     """
     spark = docs.sparkSession
     packed = spark.sparkContext.broadcast(repeat_filter(docs.select("text"), bits, min_chars))
-    found = docs.mapInArrow(lambda batches: _suspects(batches, packed.value, min_chars), "doc_id long, line binary")
+    found = docs.mapInArrow(lambda batches: giving_back(_suspects(batches, packed.value, min_chars)), "doc_id long, line binary")
     suspects = materialize(found.dropDuplicates(["doc_id", "line"]), "suspected-lines")
     counted = suspects.groupBy("line").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper"))
     shared = materialize(counted.filter(F.col("documents") >= min_documents), "shared-lines")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curata.llm.token_files import encoded, id_type
+from curata.llm.worker_memory import give_back
 
 CAPACITY = 2048
 GROUP_DOCUMENTS = 1024
@@ -130,6 +131,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY)
     schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
     def packed(group: pa.Table) -> pa.Table:
-        return _pack(group, capacity, width)
+        bins = _pack(group, capacity, width)
+        give_back()
+        return bins
 
     return dealt.groupBy("group").applyInArrow(packed, schema)

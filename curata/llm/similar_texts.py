@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from curata.llm.components import components
 from curata.llm.heavy_keys import join_per_key
 from curata.llm.word_hashes import mix, shingle_sets
+from curata.llm.worker_memory import giving_back
 from curata.session import materialize
 
 ORDERS = (0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0)
@@ -51,6 +52,10 @@ class Similarity:
         spare = 2 + int(2 * needed * exp(-bound / 1.5 / needed))
         return needed + spare, spare
 
+    def possible(self, size: int) -> bool:
+        """Whether a set of so many n-grams can be similar to a larger one. Smaller ones can to equal sets only."""
+        return size > 0 and 100 * size >= self.percent * (size + 1)
+
     def prefix(self, size: int) -> int:
         """So many first n-grams of a set, in any order, have one in common with every similar set."""
         return size - -(-size * self.percent // 100) + 1
@@ -93,7 +98,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> It
         for shingles in shingle_sets(batch.column(1), similarity.words):
             sizes.append(len(shingles))
             digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-            keys.append(part_keys(shingles, similarity).view(np.int64) if len(shingles) else np.empty(0, np.int64))
+            keys.append(part_keys(shingles, similarity).view(np.int64) if similarity.possible(len(shingles)) else np.empty(0, np.int64))
         ends = np.concatenate([[0], np.cumsum([len(k) for k in keys], dtype=np.int64)])
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*keys, np.empty(0, np.int64)])))
         columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists]
@@ -187,14 +192,14 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     """
     docs = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, n_shingles long, digest binary, keys array<long>"
-    signed = materialize(docs.mapInArrow(lambda batches: _signatures(batches, similarity), schema), "text-signatures")
+    signed = materialize(docs.mapInArrow(lambda batches: giving_back(_signatures(batches, similarity)), schema), "text-signatures")
     sized = signed.filter("n_shingles > 0").groupBy("digest")
     classes = materialize(sized.agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "text-classes")
     firsts = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     meetings = _meetings(firsts)
     placed = docs.join(meetings.groupBy("doc_id").agg(F.collect_set("meeting").alias("meetings")), "doc_id")
     rows = placed.select(F.explode("meetings").alias("meeting"), "doc_id", "text").repartition("meeting").sortWithinPartitions("meeting", "doc_id")
-    links = rows.mapInArrow(lambda batches: _verified(batches, similarity), "a long, b long")
+    links = rows.mapInArrow(lambda batches: giving_back(_verified(batches, similarity)), "a long, b long")
     reached = components(links)
     linked = classes.join(reached, F.col("first_id") == F.col("node"), "left")
     labelled = materialize(linked.select("digest", "copies", F.coalesce("component", "first_id").alias("component_id")), "text-components")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curata.llm.word_tokens import slices, word_tokenizer
+from curata.llm.worker_memory import give_back
 
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_TOKENS = 4096
@@ -52,7 +53,7 @@ def encoded(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> I
                 whole[:-1], whole[-1] = ids[low:high], end_id
                 yield doc_ids[at], whole
                 at += 1
-        pa.default_memory_pool().release_unused()
+        give_back()
 
 
 def _train(docs: DataFrame, tokenizer: str, end_id: int, width: np.dtype) -> bytes:
