@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from curata.contract import TELEMETRY, Contract
 from curata.operators import candidates as cand
-from curata.operators import candidate_history, gate, governance, quality
-from curata.session import read_table
+from curata.operators import candidate_history, gate, governance, quality, quality_history, tracing
+from curata.session import materialize, read_table, scratch_path
 from curata.sources import objects
 
 
@@ -47,6 +47,28 @@ def quality_metrics_after(spark: SparkSession, base: str, contract: Contract = T
     return quality.quality_metrics_after(flags, cand.reference_matches(c, qa, contract), cand.qa_ids(c, qa), contract)
 
 
+def append_quality(spark: SparkSession, base: str, history_path: str, contract: Contract = TELEMETRY) -> DataFrame:
+    """Append the candidates' metrics to the history table, without those it has already; returns all measured now."""
+    metrics = quality_metrics_after(spark, base, contract)
+    measured = materialize(quality_history.measured_metrics(metrics, _candidates(spark, base), read_table(spark, base, "lineage_events")), "measured-metrics")
+    measured.limit(0).write.mode("append").parquet(history_path)
+    history = spark.read.schema(measured.schema).parquet(history_path)
+    materialize(quality_history.new_measurements(measured, history), "new-measurements").write.mode("append").parquet(history_path)
+    return measured
+
+
+def quality_history_of(spark: SparkSession, base: str) -> DataFrame:
+    """Every candidate's metrics with their run, and how they moved since the batch's previous candidate."""
+    return quality_history.with_changes(append_quality(spark, base, scratch_path(spark, "quality-history")))
+
+
+def trace_candidate_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Per candidate, how many rows curation would release just so, and what became of the records of the others."""
+    from curata.plans.observations import load_classified
+
+    return tracing.trace_counts(tracing.trace_rows(_candidates(spark, base), load_classified(spark, base)))
+
+
 def compare_quality(spark: SparkSession, base: str, contract: Contract = TELEMETRY) -> DataFrame:
     """Before and after scores of the six shared metrics for curating the observations.
 

@@ -73,10 +73,13 @@ def materialize(df: DataFrame, label: str = "intermediate") -> DataFrame:
 
 
 def input_state(spark: SparkSession, base: str, *names: str) -> tuple:
-    """What tells one state of some tables from another: the files' number, sizes and times of change."""
+    """What tells one state of some tables from another: their files' number, names, sizes and times of change.
+
+    Files are listed, not read, so this costs the same however many rows they hold.
+    """
     facts = []
     for name in names:
-        files = read_table(spark, base, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        files = spark.read.format("binaryFile").load(f"{base.rstrip('/')}/{name}.parquet").select("path", "length", "modificationTime")
         row = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
         facts.append((name, *row))
     return tuple(facts)

@@ -4,7 +4,7 @@ import re
 
 from curata.operators import curation
 from curata.plans import observations as obs
-from curata.session import read_table
+from curata.session import input_state, read_table
 
 
 def _plan(df):
@@ -32,3 +32,13 @@ def test_staging_parses_lines_in_one_python_step(spark, sf001):
         read_table(spark, sf001, "source_manifest"),
     )
     assert _plan(staged).count("ArrowEvalPython") == 1
+
+
+def test_changes_of_a_table_are_seen_without_reading_it(spark, tmp_path):
+    # Not Parquet: reading a row of this made-up file would fail.
+    file = tmp_path / "readings.parquet"
+    file.write_text("one")
+    before = input_state(spark, str(tmp_path), "readings")
+    assert before == input_state(spark, str(tmp_path), "readings")
+    file.write_text("other")
+    assert before != input_state(spark, str(tmp_path), "readings")
