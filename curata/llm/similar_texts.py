@@ -195,8 +195,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     signed = materialize(docs.mapInArrow(lambda batches: giving_back(_signatures(batches, similarity)), schema), "text-signatures")
     sized = signed.filter("n_shingles > 0").groupBy("digest")
     classes = materialize(sized.agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "text-classes")
-    firsts = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    meetings = _meetings(firsts)
+    firsts = signed.select("doc_id", "n_shingles", "keys").join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    meetings = _meetings(materialize(firsts, "first-texts"))
     placed = docs.join(meetings.groupBy("doc_id").agg(F.collect_set("meeting").alias("meetings")), "doc_id")
     rows = placed.select(F.explode("meetings").alias("meeting"), "doc_id", "text").repartition("meeting").sortWithinPartitions("meeting", "doc_id")
     links = rows.mapInArrow(lambda batches: giving_back(_verified(batches, similarity)), "a long, b long")
