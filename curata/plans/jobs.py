@@ -8,6 +8,7 @@ half-written release.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,14 +48,13 @@ def run_curation(spark: SparkSession, base: str, out: str, contract: Contract =
     The classified rows are computed once so all three writes see the same rows; the
     reconciliation is then taken from the written outputs read back, not from the plan.
     """
-    from curata.plans.observations import load_envelopes
+    from curata.plans.observations import load_classified
 
-    envelopes = load_envelopes(spark, base)
-    classified = materialize(curation.classify(envelopes, read_table(spark, base, "sensors"), contract))
+    classified = load_classified(spark, base, contract)
     sinks.write_curated(curation.curated_rows(classified), f"{out}/curated")
     sinks.write_ledger(curation.quarantine_ledger(classified), f"{out}/quarantine")
     sinks.write_ledger(curation.duplicate_ledger(classified), f"{out}/duplicates")
-    rec = audit.reconcile_counts(envelopes, *read_outputs(spark, out))
+    rec = audit.reconcile_counts(classified, *read_outputs(spark, out))
     rec.coalesce(1).write.mode("errorifexists").json(f"{out}/reconciliation")
     return spark.read.json(f"{out}/reconciliation")
 
@@ -385,3 +385,84 @@ def record_curation_lineage(
     )
     events.write.mode("append").parquet(lineage_path)
     return events
+
+
+# ---------------------------------------------------------------- jobs that write and return what they wrote
+
+
+def curate_and_write(spark: SparkSession, base: str) -> DataFrame:
+    """Curate into a fresh folder, with both ledgers and the reconciliation; the curated table as written."""
+    out = scratch_path(spark, "curation")
+    run_curation(spark, base, out)
+    return read_outputs(spark, out)[0]
+
+
+def _write_ledger_of(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(spark, name)
+    sinks.write_ledger(rows, path)
+    return sinks.read_ledger(spark, path, rows.schema)
+
+
+def write_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Write the quarantine ledger to a fresh folder; its rows as written."""
+    from curata.plans.observations import quarantine_ledger
+
+    return _write_ledger_of(spark, quarantine_ledger(spark, base), "quarantine")
+
+
+def write_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Write the duplicate ledger to a fresh folder; its rows as written."""
+    from curata.plans.observations import duplicate_ledger
+
+    return _write_ledger_of(spark, duplicate_ledger(spark, base), "duplicates")
+
+
+def stage_and_verify(spark: SparkSession, base: str) -> DataFrame:
+    """Write the envelope table and the check of record counts to a fresh folder; the envelopes as written."""
+    out = scratch_path(spark, "staging")
+    write_staging(spark, base, out)
+    return spark.read.parquet(f"{out}/envelopes").drop("copy_id")
+
+
+def measure_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Write the quality tables to a fresh folder; the metrics. Counts that cannot be true stop the job."""
+    from curata.plans.observations import quality_metrics_before
+
+    metrics = materialize(quality_metrics_before(spark, base), "quality-metrics")
+    impossible = metrics.filter("numerator < 0 OR numerator > denominator").select("rule_id").collect()
+    if impossible:
+        raise ValueError(f"impossible counts: {sorted(row.rule_id for row in impossible)}")
+    write_quality(spark, base, scratch_path(spark, "quality"))
+    return metrics
+
+
+def decide_releases(spark: SparkSession, base: str) -> DataFrame:
+    """Write one gate decision per candidate; nothing is published or altered."""
+    from curata.plans.releases import release_gate
+
+    return materialize(release_gate(spark, base), "gate-decisions")
+
+
+def plan_expiry(spark: SparkSession, base: str) -> DataFrame:
+    """Write the retention plan as a dry run; nothing is deleted."""
+    from curata.plans.releases import plan_retention
+
+    return materialize(plan_retention(spark, base), "retention-plan")
+
+
+def record_latest_run(spark: SparkSession, base: str) -> DataFrame:
+    """Append the audit row of a curation run to a fresh run history; the history."""
+    from curata.plans.observations import run_record
+
+    path = scratch_path(spark, "run-history")
+    append_run_record(run_record(spark, base), path)
+    return spark.read.parquet(path)
+
+
+def catalog_outputs(spark: SparkSession, base: str) -> DataFrame:
+    """Append the entries of the curation outputs to a fresh catalog; the entries."""
+    entries = materialize(build_catalog(spark, base), "catalog-entries")
+    contract = hashlib.sha256(repr(TELEMETRY).encode()).hexdigest()
+    digests = {"input_manifest_sha256": "0" * 64, "contract_sha256": contract, "code_sha256": "0" * 64}
+    append_catalog(entries, scratch_path(spark, "catalog"), TELEMETRY.as_of_text, digests)
+    return entries
