@@ -59,7 +59,10 @@ def metadata_failures(candidate_rows: DataFrame, catalog: DataFrame) -> DataFram
     by_candidate = bad_entries.select(F.explode(owners("dataset_id")).alias("candidate_id")).distinct()
     by_batch = (
         bad_entries.filter(F.col("dataset_id").startswith("raw/"))
-        .select(F.explode(owners(F.expr("substring(dataset_id, 5)"))).alias("batch_id"))
+        .select(F.expr("substring(dataset_id, 5)").alias("name"))
+        .select("name", F.explode(owners("name")).alias("batch_id"))
+        .filter("batch_id != name")
+        .select("batch_id")
         .distinct()
         .join(batches, "batch_id")
         .select("candidate_id")

@@ -363,3 +363,16 @@ def test_a_later_rejection_by_the_owner_keeps_a_candidate_from_being_published(s
     later = reviews.withColumns({"reviewed_at": F.col("reviewed_at") + F.expr("INTERVAL 900 DAYS"), "decision": F.lit("REJECTED")})
     reviews.unionByName(later).write.parquet(str(tmp_path / "owner_reviews.parquet"))
     assert jobs.publish_release_job(spark, str(tmp_path)).collect() == []
+
+
+def test_faulty_entries_below_a_batch_count_but_not_the_batch_itself(spark, sf001):
+    catalog = spark.read.parquet(f"{sf001}/catalog_entries.parquet")
+    sound = governance.catalog_violations(catalog).filter(F.size("violations") == 0).select("dataset_id").distinct()
+    template = catalog.join(sound, "dataset_id", "left_semi").limit(1).withColumns({"row_count": F.lit(1).cast("bigint"), "steward": F.lit("someone")})
+    rows = spark.createDataFrame([("c1", "b1"), ("c2", "b2")], "candidate_id string, batch_id string")
+    entries = None
+    for name, columns in (("c1", "columns"), ("c2", "columns"), ("raw/b1", "NULL"), ("raw/b2/obs_a", "NULL")):
+        entry = template.selectExpr("* EXCEPT (columns)", f"CAST({columns} AS {template.schema['columns'].dataType.simpleString()}) AS columns")
+        entry = entry.withColumn("dataset_id", F.lit(name))
+        entries = entry if entries is None else entries.unionByName(entry)
+    assert {r.candidate_id for r in gate.metadata_failures(rows, entries).collect()} == {"c2"}
