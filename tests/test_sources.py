@@ -95,6 +95,32 @@ def test_verify_objects_flags_each_kind_of_difference(spark):
     got = {r.object_key: r.status for r in verify_objects(objects, manifest, F.regexp_extract("path", r"([^/]+)$", 1)).collect()}
     assert got == {"ok.csv": "OK", "bad.csv": "INPUT_INTEGRITY", "gone.csv": "MISSING", "extra.csv": "UNLISTED"}
     assert ok and tampered
+    repeated = verify_objects(objects, manifest.union(manifest.limit(1)), F.regexp_extract("path", r"([^/]+)$", 1))
+    assert {r.status for r in repeated.filter("object_key = 'ok.csv'").collect()} == {"INPUT_INTEGRITY"}
+    assert {r.status for r in verify_objects(objects, manifest.limit(0)).collect()} == {"UNLISTED"}
+
+
+def test_large_files_are_hashed_as_streams(spark):
+    folder = tempfile.mkdtemp(prefix="large objects-")
+    texts = {"small.bin": "ab", "large one%20.bin": "0123456789" * 1_000_000}
+    for name, text in texts.items():
+        _write(folder, name, text)
+    want = {(name, len(text), hashlib.sha256(text.encode()).hexdigest()) for name, text in texts.items()}
+    for whole_bytes in (0, 2, 1 << 30):
+        found = object_digests(spark, folder, whole_bytes=whole_bytes).collect()
+        assert {(r.path.rsplit("/", 1)[1], r.bytes, r.sha256) for r in found} == want
+
+
+def test_files_beyond_two_gigabytes_are_hashed(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="huge-"), "zeros.bin")
+    with open(path, "wb") as file:
+        file.truncate((2 << 30) + 1)  # a sparse file, which takes no room on the disk
+    digest, chunk = hashlib.sha256(), bytes(1 << 20)
+    for _ in range(2 << 10):
+        digest.update(chunk)
+    digest.update(b"\0")
+    found = object_digests(spark, path).first()
+    assert (found.bytes, found.sha256) == ((2 << 30) + 1, digest.hexdigest())
 
 
 def test_envelopes_from_files_feed_curation(spark):
