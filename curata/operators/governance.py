@@ -247,9 +247,10 @@ def run_events(
 def lineage_downstream_closure(lineage: DataFrame) -> DataFrame:
     """Every (upstream, downstream) pair reachable by one or more edges, with shortest hops.
 
-    Semi-naive breadth-first expansion: each round joins only the pairs first found in the
-    previous round with the edge list, and stores only the pairs that are new. Rounds stop when
-    no new pair appears, as on any finite graph. A null namespace or name is a value like others.
+    Each round doubles the distance covered. With all pairs up to ``reached`` hops known, a pair up to
+    twice as far apart has on its shortest path a dataset exactly ``reached`` hops from its start, so
+    pairs that far apart are joined with all known ones. A chain of 1,000 datasets takes 11 rounds. A
+    round without new pairs is the last. A null namespace or name is a value like others.
     """
     first = lineage_edges(lineage).select(
         F.col("input_namespace").alias("un"),
@@ -257,19 +258,24 @@ def lineage_downstream_closure(lineage: DataFrame) -> DataFrame:
         F.col("output_namespace").alias("dn"),
         F.col("output_name").alias("d"),
     )
-    edges = materialize(first.distinct(), "lineage-edges")
-    follow = edges.select(*(F.col(name).alias(f"e_{name}") for name in edges.columns))
-    rounds = [edges.withColumn("hops", F.lit(1).cast("bigint"))]
+    ends = first.columns
+    rounds = [materialize(first.distinct().withColumn("hops", F.lit(1).cast("bigint")), "lineage-edges")]
+    reached = 1
     while True:
-        reach, frontier = reduce(DataFrame.unionByName, rounds), rounds[-1]
-        meets = F.col("dn").eqNullSafe(F.col("e_un")) & F.col("d").eqNullSafe(F.col("e_u"))
-        step = frontier.join(follow, meets).select("un", "u", F.col("e_dn").alias("dn"), F.col("e_d").alias("d")).distinct()
-        seen = reach.select(*(F.col(name).alias(f"s_{name}") for name in edges.columns))
-        known = reduce(Column.__and__, (F.col(name).eqNullSafe(F.col(f"s_{name}")) for name in edges.columns))
-        new = materialize(step.join(seen, known, "left_anti").withColumn("hops", F.lit(len(rounds) + 1).cast("bigint")), "lineage-round")
+        reach = reduce(DataFrame.unionByName, rounds)
+        far = rounds[-1].filter(F.col("hops") == reached)
+        onward = reach.select(*(F.col(name).alias(f"o_{name}") for name in reach.columns))
+        meets = F.col("dn").eqNullSafe(F.col("o_un")) & F.col("d").eqNullSafe(F.col("o_u"))
+        hops = (F.col("hops") + F.col("o_hops")).alias("hops")
+        pairs = far.join(onward, meets).select("un", "u", F.col("o_dn").alias("dn"), F.col("o_d").alias("d"), hops)
+        nearest = pairs.groupBy(*ends).agg(F.min("hops").alias("hops"))
+        seen = reach.select(*(F.col(name).alias(f"s_{name}") for name in ends))
+        known = reduce(Column.__and__, (F.col(name).eqNullSafe(F.col(f"s_{name}")) for name in ends))
+        new = materialize(nearest.join(seen, known, "left_anti"), "lineage-round")
         if new.isEmpty():
             break
         rounds.append(new)
+        reached *= 2
     return reach.select(
         F.col("un").alias("upstream_namespace"),
         F.col("u").alias("upstream_name"),

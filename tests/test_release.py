@@ -117,6 +117,25 @@ def test_downstream_closure_matches_brute_force(spark, sf001):
     assert got == want
 
 
+def test_downstream_closure_doubles_its_reach(spark, monkeypatch):
+    from curata.operators import governance
+
+    length, rounds = 40, []
+    store = governance.materialize
+    monkeypatch.setattr(governance, "materialize", lambda df, label: rounds.append(label) or store(df, label))
+    edges = [("n", f"d{i}", None, f"d{i}") for i in range(length)] + [(None, f"d{i}", "n", f"d{i + 1}") for i in range(length)]
+    edges += [("n", f"d{length}", "n", "d0"), ("n", "d0", "n", "d0")]  # a way back, and a dataset that feeds itself
+    table = spark.createDataFrame(edges, "input_namespace string, input_name string, output_namespace string, output_name string")
+    monkeypatch.setattr(governance, "lineage_edges", lambda lineage: lineage)
+    found = governance.lineage_downstream_closure(table).collect()
+    nodes = [node for i in range(length) for node in (("n", f"d{i}"), (None, f"d{i}"))] + [("n", f"d{length}")]
+    want = {(a, b): (j - i) % len(nodes) or len(nodes) for i, a in enumerate(nodes) for j, b in enumerate(nodes)}
+    want[nodes[0], nodes[0]] = 1
+    assert len(found) == len(want)
+    assert {((r[0], r[1]), (r[2], r[3])): r.hops for r in found} == want
+    assert rounds.count("lineage-round") <= 8  # 81 hops at most
+
+
 def test_written_reports_and_catalog_round_trip(spark, sf001):
     import tempfile
 
