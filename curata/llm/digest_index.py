@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.llm.heavy_keys import join_per_key
+from curata.session import materialize
 
 BUCKETS = 64
 
@@ -61,12 +62,15 @@ def deduplicate(docs: DataFrame, index: DigestIndex, doc_id: str = "doc_id", tex
 
     Returns one row per input row: ``doc_id``, ``digest``, ``keep_id``, ``group_size`` (rows with
     this text in the batch that brought it) and ``kept``. Texts are equal when identical; repeated
-    ids with one text are all kept. An empty table gives an empty result.
+    ids with one text are all kept. ``kept`` is null where ``doc_id`` is. An empty table gives an
+    empty result. Texts that hold many rows of these documents are spread over tasks, whichever
+    batch brought them first.
     """
     digests = text_digests(docs, doc_id, text)
     index.add(digests)
-    owners = index.rows().select("digest", "keep_id", "group_size")
-    judged = join_per_key(digests, owners, "digest", "group_size", "doc_id")
+    present = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("_rows"))
+    owners = materialize(index.rows().select("digest", "keep_id", "group_size").join(present, "digest"), "text-owners")
+    judged = join_per_key(digests, owners, "digest", "_rows", "doc_id").drop("_rows")
     return judged.withColumn("kept", F.col("doc_id") == F.col("keep_id"))
 
 
