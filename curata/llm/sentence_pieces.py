@@ -2,7 +2,9 @@
 
 For vocabularies of merge type (byte-pair encoding with scores). No piece of such a vocabulary has
 a space mark after another character, so a text is encoded word by word, and a worker keeps the
-ids of words it has met. Every new word is checked against the sentencepiece library.
+ids of words it has met. Nor can a piece reach over two neighbouring characters that no piece
+holds, such as a full stop before a line break, so words are cut there and the agenda runs once for
+each distinct part. Every new word is checked against the sentencepiece library.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +26,26 @@ from curata.llm.word_tokens import gather, slices
 
 MARK = "▁"
 MEMORY_WORDS = 700_000
+MEMORY_PARTS = 300_000
+_PAIRS = 1 << 22
+_PLACE = (1 << 32) - 1
 _LATER_SPACES = re.compile("^ |(?<= ) ")
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _pairs(codes: np.ndarray) -> np.ndarray:
+    """A number below ``_PAIRS`` for each two neighbouring code points; different pairs may share one."""
+    return (codes[:-1] * np.uint32(40503) + codes[1:]) % np.uint32(_PAIRS)
+
+
 class PieceEncoder:
     """A SentencePiece model of merge type, with a memory of words.
 
     ``known`` numbers the words met so far; word ``i`` has the ids ``ids[begins[i]:begins[i + 1]]``.
+    ``parts`` has the ids of parts of words. ``joinable`` tells pairs of neighbours that some piece holds.
     ``differing`` counts words that the library encodes otherwise; its ids are then used.
     """
 
@@ -36,58 +53,78 @@ class PieceEncoder:
         self.library = library = sentencepiece.SentencePieceProcessor(model_file=path)
         every = range(library.vocab_size())
         merged = [i for i in every if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))]
-        self.pieces = {library.id_to_piece(i): (-library.get_score(i), i) for i in merged}
+        self.pieces = {library.id_to_piece(i): i for i in merged}
+        order = {score: rank for rank, score in enumerate(sorted({library.get_score(i) for i in merged}, reverse=True))}
+        self.ranks = {piece: order[library.get_score(i)] * (_PLACE + 1) for piece, i in self.pieces.items()}
         if any(MARK in piece.lstrip(MARK) for piece in self.pieces):
             raise ValueError("the vocabulary has pieces that reach over the end of a word")
         self.bytes = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        self.joinable = np.zeros(_PAIRS, bool)
+        self.joinable[_pairs(_code_points(" ".join(self.pieces)))] = True
         self.differing = 0
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.parts: dict[str, list[int]] = {}
         self.ids, self.begins = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def merge(self, word: str) -> list[int]:
-        """Ids of one word: the adjacent pair with the best score is joined first, the leftmost of equal ones.
+        """Ids of a word or part of one: the adjacent pair with the best score is joined first, the leftmost of equal ones.
 
-        The agenda holds pairs by score and place. A pair whose symbols have changed since it was
-        entered no longer has its length, and is passed over.
+        The agenda holds pairs as one number each, by score and place. A pair whose symbols have changed since it
+        was entered no longer has its score, and is passed over. A space stands for what is joined to its left.
         """
-        pieces, symbols = self.pieces, list(word)
-        after = list(range(1, len(word) + 1))
-        before = list(range(-1, len(word) - 1))
-        agenda = []
-        for left in range(len(word) - 1):
-            joined = word[left : left + 2]
-            if joined in pieces:
-                agenda.append((pieces[joined][0], left, left + 1, joined))
+        ranks, symbols = self.ranks, [*word, " "]
+        after = list(range(1, len(symbols) + 1))
+        before = list(range(-1, len(word)))
+        pairs = enumerate(map(ranks.get, map(add, symbols, word[1:])))
+        agenda = [rank + left for left, rank in pairs if rank is not None]
         heapify(agenda)
         while agenda:
-            _, left, right, joined = heappop(agenda)
-            if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != joined:
+            entry = heappop(agenda)
+            left = entry & _PLACE
+            right = after[left]
+            joined = symbols[left] + symbols[right]
+            if ranks.get(joined) != entry - left:
                 continue
-            symbols[left], symbols[right] = joined, ""
+            symbols[left], symbols[right] = joined, " "
             after[left] = following = after[right]
-            if following < len(word):
-                before[following] = left
-                longer = joined + symbols[following]
-                if longer in pieces:
-                    heappush(agenda, (pieces[longer][0], left, following, longer))
+            before[following] = left
+            rank = ranks.get(joined + symbols[following])
+            if rank is not None:
+                heappush(agenda, rank + left)
             previous = before[left]
-            if previous >= 0:
-                longer = symbols[previous] + joined
-                if longer in pieces:
-                    heappush(agenda, (pieces[longer][0], previous, left, longer))
+            rank = ranks.get(symbols[previous] + joined)
+            if rank is not None:
+                heappush(agenda, rank + previous)
         ids: list[int] = []
         for symbol in symbols:
-            if symbol in pieces:
-                ids.append(pieces[symbol][1])
-            elif symbol:
+            if symbol in self.pieces:
+                ids.append(self.pieces[symbol])
+            elif symbol != " ":
                 ids += [self.bytes[byte] for byte in symbol.encode()]
         return ids
 
+    def merge_all(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word (words have no spaces), merging every distinct part once."""
+        if not words:
+            return []
+        codes = _code_points(" ".join(words))
+        cuts = np.flatnonzero(~self.joinable[_pairs(codes)]) + 1
+        cuts = cuts[(codes[cuts] != 32) & (codes[cuts - 1] != 32)]
+        parts = np.insert(codes, cuts, 32).tobytes().decode("utf-32-le").split(" ")
+        if len(self.parts) > MEMORY_PARTS:
+            self.parts = {}
+        for part in set(parts).difference(self.parts):
+            self.parts[part] = self.merge(part)
+        ids = list(map(self.parts.__getitem__, parts))
+        ends = np.flatnonzero(codes == 32)
+        last = (np.arange(1, len(words)) + np.searchsorted(cuts, ends)).tolist() + [len(parts)]
+        return [ids[i] if j == i + 1 else list(chain.from_iterable(ids[i:j])) for i, j in zip([0, *last], last)]
+
     def _learn(self, words: list[str]) -> None:
-        found = [self.merge(MARK + word) for word in words]
+        found = self.merge_all([MARK + word for word in words])
         for i, ids in enumerate(self.library.encode([word or " " for word in words], num_threads=1)):
             if words[i] and found[i] != ids:
                 found[i] = ids

@@ -91,3 +91,6 @@ def test_pieces_equal_the_library(documents, tokenizers):
     encoder = sentence_pieces.PieceEncoder(model)
     for word in ("▁hello", "▁▁▁▁▁▁▁the", "▁unbelievableness", "▁日本語x"):
         assert encoder.merge(word) == library.encode(word[1:].replace("▁", " "))
+    words = ["▁end.\n\nNext", "▁", "▁a\x00b", "▁(x)=[y]||é\t\t1", "▁日本語.x", "▁the"]
+    assert encoder.merge_all(words) == [encoder.merge(word) for word in words]
+    assert len(encoder.parts) > len(words)
