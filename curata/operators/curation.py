@@ -172,21 +172,31 @@ def classify(envelopes: DataFrame, sensors: DataFrame, contract: Contract = TELE
     pairs = normalize_registry(sensors)
     if check_registry:
         assert_consistent(pairs)
-    lookup = site_lookup(pairs).select(
-        F.col("sensor_id").alias("_reg_sensor"), F.col("site"), F.lit(True).alias("_registered")
-    )
-
     if "copy_id" not in envelopes.columns:
         # Number the rows once and keep the numbers: both branches below must see the same.
         envelopes = materialize(with_copy_id(envelopes))
     flagged = prekey_flags(typed_records(envelopes), contract)
-    versions = attach_winners(flagged)
+    return judge_versions(attach_winners(flagged), site_lookup(pairs), contract)
+
+
+def judge_versions(versions: DataFrame, sites: DataFrame, contract: Contract = TELEMETRY, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Measures, row rules, disposition and reasons of typed records whose ``is_winner`` is set.
+
+    The row rules apply to every record marked as winner, so any choice of standing versions can be
+    judged, also again under another contract. ``sites`` has one row per registered sensor; with
+    ``scope`` columns, a record is looked up among the sensors of its own scope only.
+    """
+    lookup = sites.select(
+        F.col("sensor_id").alias("_reg_sensor"), F.col("site"), F.lit(True).alias("_registered"),
+        *(F.col(name).alias(f"_reg_{name}") for name in scope),
+    )
     # Only winners match the registry. The registry is a dimension: Catalyst broadcasts
     # it when its statistics are small, and otherwise adaptive execution splits the
     # partition of a hot sensor (or of NULL sensors) on the record side.
-    with_site = versions.join(
-        lookup, (F.col("sensor_id_n") == F.col("_reg_sensor")) & F.col("is_winner"), "left"
-    ).drop("_reg_sensor")
+    same = (F.col("sensor_id_n") == F.col("_reg_sensor")) & F.col("is_winner")
+    for name in scope:
+        same = same & (F.col(name) == F.col(f"_reg_{name}"))
+    with_site = versions.drop("site").join(lookup, same, "left").drop("_reg_sensor", *(f"_reg_{name}" for name in scope))
     measured = with_site.withColumn("sensor_known", coalesce_false(F.col("_registered"))).drop("_registered")
     measured = measured.withColumns(measure_columns(contract))
     rules = row_rule_flags(contract)
@@ -221,8 +231,8 @@ def record_dispositions(classified: DataFrame) -> DataFrame:
     )
 
 
-def curated_rows(classified: DataFrame) -> DataFrame:
-    """Valid winners as the ten released columns; restricted fields never appear."""
+def curated_rows(classified: DataFrame, *more: str) -> DataFrame:
+    """Valid winners as the ten released columns, then ``more`` ones; restricted fields never appear."""
     return classified.filter(F.col("disposition") == CURATED).select(
         F.col("record_id_n").alias("record_id"),
         F.col("sensor_id_n").alias("sensor_id"),
@@ -234,6 +244,7 @@ def curated_rows(classified: DataFrame) -> DataFrame:
         F.col("source_object"),
         F.col("source_row"),
         F.col("source_sha256"),
+        *more,
     )
 
 

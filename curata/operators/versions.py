@@ -118,3 +118,18 @@ def distributed_rank(df: DataFrame, key: str) -> DataFrame:
     return ranked.withColumn(
         "version_rank", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
     ).drop("_pos", "_part", "_first", "_before")
+
+
+def standing_periods(eligible: DataFrame, key: str = "record_id_n") -> DataFrame:
+    """Every version that ever stood for its id, with ``valid_from`` and ``valid_to`` (NULL: it still stands).
+
+    A version stands from its ingest time until the next later one of its id; of versions with the same
+    ingest time only the first in the version order does. Neighbours meet in an equi-join on id and
+    rank, so an id with very many versions is spread over tasks.
+    """
+    standing = eligible.groupBy(key, "ingest_ts").agg(F.min(order_struct()).alias("w")).select(key, "ingest_ts", "w.source_object", "w.source_row", "w.copy_id")
+    ranked = materialize(distributed_rank(standing, key), "standing-versions")
+    later = ranked.select(key, (F.col("version_rank") + 1).alias("version_rank"), F.col("ingest_ts").alias("valid_to"))
+    return ranked.join(later, [key, "version_rank"], "left").select(
+        key, "source_object", "source_row", "copy_id", F.col("ingest_ts").alias("valid_from"), "valid_to"
+    )

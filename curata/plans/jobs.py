@@ -50,7 +50,12 @@ def run_curation(spark: SparkSession, base: str, out: str, contract: Contract =
     """
     from curata.plans.observations import load_classified
 
-    classified = load_classified(spark, base, contract)
+    return write_outputs(load_classified(spark, base, contract), out)
+
+
+def write_outputs(classified: DataFrame, out: str) -> DataFrame:
+    """Write the curated table and both ledgers of classified records under ``out``, then their reconciliation."""
+    spark = classified.sparkSession
     sinks.write_curated(curation.curated_rows(classified), f"{out}/curated")
     sinks.write_ledger(curation.quarantine_ledger(classified), f"{out}/quarantine")
     sinks.write_ledger(curation.duplicate_ledger(classified), f"{out}/duplicates")
