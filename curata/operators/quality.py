@@ -185,18 +185,22 @@ def quality_metrics_before(classified: DataFrame, contract: Contract = TELEMETRY
 # ---------------------------------------------------------------- after curation
 
 
-def flags_after(candidates: DataFrame, sensors: DataFrame, contract: Contract = TELEMETRY) -> DataFrame:
+def flags_after(candidates: DataFrame, sensors: DataFrame, contract: Contract = TELEMETRY, scope: tuple[str, ...] = ()) -> DataFrame:
     """Re-measure candidate rows from their own released columns.
 
-    Keys are re-normalised and lateness is recomputed; the stored ``is_late`` is ignored.
+    Keys are re-normalised and lateness is recomputed; the stored ``is_late`` is ignored. With ``scope``
+    columns, a row's sensor must be registered in its own scope.
     """
     registered = (
-        normalize_registry(sensors).select(F.col("sensor_id").alias("_reg")).distinct().withColumn("_known", F.lit(True))
+        normalize_registry(sensors, *scope)
+        .select(F.col("sensor_id").alias("sensor_id_n"), *scope)
+        .distinct()
+        .withColumn("_known", F.lit(True))
     )
     rows = candidates.withColumns(
         {"record_id_n": normalize_key("record_id"), "sensor_id_n": normalize_key("sensor_id")}
     )
-    joined = rows.join(registered, F.col("sensor_id_n") == F.col("_reg"), "left")
+    joined = rows.join(registered, ["sensor_id_n", *scope], "left")
     ev, ing, temp = F.col("event_time_utc"), F.col("ingest_time_utc"), F.col("temperature_c")
     as_of = contract_cutoff(contract)
     both = ev.isNotNull() & ing.isNotNull()

@@ -12,24 +12,25 @@ class RegistryConflictError(ValueError):
     """A normalised sensor id maps to more than one site; curation must not run."""
 
 
-def normalize_registry(sensors: DataFrame) -> DataFrame:
+def normalize_registry(sensors: DataFrame, *scope: str) -> DataFrame:
     """Distinct (sensor_id, site) pairs with ids trimmed of spaces and upper-cased.
 
-    Rows whose normalised id is NULL or empty are dropped; the site is kept as given.
+    Rows whose normalised id is NULL or empty are dropped; the site is kept as given. With ``scope``
+    columns, here and below, each of their values has a registry of its own.
     """
     sid = normalize_key("sensor_id")
     return (
-        sensors.select(sid.alias("sensor_id"), F.col("site"))
+        sensors.select(*scope, sid.alias("sensor_id"), F.col("site"))
         .filter(F.col("sensor_id").isNotNull() & (F.col("sensor_id") != ""))
         .distinct()
     )
 
 
-def registry_site_conflicts(pairs: DataFrame) -> DataFrame:
+def registry_site_conflicts(pairs: DataFrame, *scope: str) -> DataFrame:
     """Sensor ids with more than one distinct non-NULL site, with the sorted sites."""
     return (
         pairs.filter(F.col("site").isNotNull())
-        .groupBy("sensor_id")
+        .groupBy(*scope, "sensor_id")
         .agg(
             F.count_distinct("site").alias("n_sites"),
             F.array_sort(F.collect_set("site")).alias("sites"),
@@ -48,6 +49,6 @@ def assert_consistent(pairs: DataFrame) -> None:
         )
 
 
-def site_lookup(pairs: DataFrame) -> DataFrame:
+def site_lookup(pairs: DataFrame, *scope: str) -> DataFrame:
     """One row per registered sensor: ``sensor_id``, ``site`` (NULL only if never given)."""
-    return pairs.groupBy("sensor_id").agg(F.max("site").alias("site"))
+    return pairs.groupBy(*scope, "sensor_id").agg(F.max("site").alias("site"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curata.session import materialize
@@ -34,6 +34,10 @@ class Intake:
     def accepted(self) -> DataFrame:
         return self.status.filter(F.col("status") == "OK")
 
+    def only(self, wanted: Column) -> Intake:
+        """The same for files whose ``object_key`` meets a condition."""
+        return Intake(self.status.filter(wanted), self.records.filter(wanted))
+
 
 def verify_and_split(objects: DataFrame, manifest: DataFrame) -> Intake:
     """Verify delivered files (``object_key``, ``content``) against the manifest and split the sound ones into records.
