@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from curata.contract import TELEMETRY, Contract
 from curata.operators import audit, curation, gate
@@ -34,6 +36,10 @@ MANIFEST_SCHEMA = (
     "candidate_id string, rows bigint, digest string, bytes bigint, part_files bigint, "
     "release_id string, published_at timestamp, gate_decision string"
 )
+RUN_SCHEMA = (
+    "number bigint, run string, raw bigint, curated bigint, quarantined bigint, duplicates bigint, "
+    "output_total bigint, delta bigint, status string"
+)
 # Retention policy class of each artifact.
 RETENTION_CLASS = {
     "curated": "curated_candidate",
@@ -64,6 +70,40 @@ def write_outputs(classified: DataFrame, out: str) -> DataFrame:
     return spark.read.json(f"{out}/reconciliation")
 
 
+def publish_run(classified: DataFrame, root: str) -> int:
+    """Write a curation run's outputs under ``root`` and make them all visible at once; returns the run's number.
+
+    Each run writes to a folder of its own. Readers find it through the manifest, which gets its line
+    last, in one file that appears whole, so a run that stops earlier is never seen. One
+    run at a time may publish under a root.
+    """
+    spark, run = classified.sparkSession, uuid.uuid4().hex
+    reconciliation = write_outputs(classified, f"{root}/runs/{run}")
+    latest = published_runs(spark, root).agg(F.max("number")).first()[0] or 0
+    line = reconciliation.select(F.lit(latest + 1).alias("number"), F.lit(run).alias("run"), "*")
+    line.coalesce(1).write.mode("append").json(f"{root}/manifest")
+    return latest + 1
+
+
+def published_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest: every published run with its number, folder name and reconciliation."""
+    try:
+        return spark.read.schema(RUN_SCHEMA).json(f"{root}/manifest")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], RUN_SCHEMA)
+
+
+def read_run(spark: SparkSession, root: str, number: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The curated table and both ledgers of one published run, by default the latest."""
+    runs = published_runs(spark, root)
+    found = (runs if number is None else runs.filter(F.col("number") == number)).orderBy(F.desc("number")).first()
+    if found is None:
+        raise LookupError(f"no such published run under {root}")
+    return read_outputs(spark, f"{root}/runs/{found.run}")
+
+
 def read_outputs(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The curated table and both ledgers as written by :func:`run_curation`."""
     curated = spark.read.parquet(f"{out}/curated")
@@ -396,10 +436,12 @@ def record_curation_lineage(
 
 
 def curate_and_write(spark: SparkSession, base: str) -> DataFrame:
-    """Curate into a fresh folder, with both ledgers and the reconciliation; the curated table as written."""
-    out = scratch_path(spark, "curation")
-    run_curation(spark, base, out)
-    return read_outputs(spark, out)[0]
+    """Curate and publish the curated table, both ledgers and the reconciliation together; the table as published."""
+    from curata.plans.observations import load_classified
+
+    root = scratch_path(spark, "curation")
+    publish_run(load_classified(spark, base), root)
+    return read_run(spark, root)[0]
 
 
 def _write_ledger_of(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:

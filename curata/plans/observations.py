@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from curata.contract import TELEMETRY, Contract
 from curata.operators import audit, curation, defects, quality
 from curata.operators.curation import CurationOutputs
+from curata.operators.row_differences import row_differences
 from curata.operators.registry import normalize_registry, registry_site_conflicts
 from curata.operators.typed import TYPED_COLUMNS, typed_records
 from curata.operators.versions import rank_versions as rank_eligible
@@ -432,24 +433,39 @@ def _reordered(df: DataFrame, partitions: int) -> DataFrame:
     return df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
 
 
-def compare_replays(spark: SparkSession, base: str, partitions: int = 3) -> DataFrame:
-    """Curate the input as given and reversed and repartitioned; compare output digests."""
+def _replays(spark: SparkSession, base: str, partitions: int) -> tuple[CurationOutputs, CurationOutputs]:
+    """The outputs of curating the input as given, and reversed and repartitioned."""
     records = read_with_row_identity(spark, base, "obs_records")
     lines = read_with_row_identity(spark, base, "obs_lines")
     manifest = read_table(spark, base, "source_manifest")
     sensors = read_table(spark, base, "sensors")
 
-    def digests(r, l):
-        o = curation.curate(env.stage_envelopes(r, l, manifest), sensors)
-        c = materialize(o.classified)
+    def outputs(r, l):
+        c = materialize(curation.classify(materialize(env.stage_envelopes(r, l, manifest)), sensors))
+        return CurationOutputs(c, curation.curated_rows(c), curation.quarantine_ledger(c), curation.duplicate_ledger(c))
+
+    return outputs(records, lines), outputs(_reordered(records, partitions), _reordered(lines, partitions))
+
+
+def replay_differences(spark: SparkSession, base: str, partitions: int = 3) -> DataFrame:
+    """Curated rows that differ between two replays of the same input; empty when curation is deterministic."""
+    first, second = _replays(spark, base, partitions)
+    return row_differences(first.curated, second.curated, "record_id")
+
+
+def compare_replays(spark: SparkSession, base: str, partitions: int = 3) -> DataFrame:
+    """Curate the input as given and reversed and repartitioned; compare output digests."""
+
+    def digests(o):
         return (
-            audit.content_digest(curation.curated_rows(c), "curated")
-            .unionByName(audit.content_digest(curation.quarantine_ledger(c), "quarantine"))
-            .unionByName(audit.content_digest(curation.duplicate_ledger(c), "duplicates"))
+            audit.content_digest(o.curated, "curated")
+            .unionByName(audit.content_digest(o.quarantine, "quarantine"))
+            .unionByName(audit.content_digest(o.duplicates, "duplicates"))
         )
 
-    a = digests(records, lines).select("output", F.col("rows").alias("rows_a"), F.col("digest").alias("digest_a"))
-    b = digests(_reordered(records, partitions), _reordered(lines, partitions)).select(
+    first, second = _replays(spark, base, partitions)
+    a = digests(first).select("output", F.col("rows").alias("rows_a"), F.col("digest").alias("digest_a"))
+    b = digests(second).select(
         "output", F.col("rows").alias("rows_b"), F.col("digest").alias("digest_b")
     )
     j = a.join(b, "output", "full_outer")
