@@ -9,16 +9,16 @@ recomputation.
 
 Storage, under a state folder on a shared file system:
 
-* ``state/v=<n>/bucket=<b>/`` -- the classified rows of key bucket ``b`` as rewritten by
-  commit ``n`` (Parquet). A bucket holds whole business ids (a hash of the id, or of the
-  physical key for stage-1 rejects), so a batch rewrites only the buckets it touches and the
-  work per batch follows the batch, not the standing state;
-* ``buckets/n=<n>/`` -- the buckets commit ``n`` rewrote;
+* ``state/v=<n>/bucket=<b>/`` -- the classified rows of the ids that commit ``n`` touched, by
+  hash bucket (Parquet). Nothing else is written, so the rows written follow the batch, not the
+  standing state; a batch reads the buckets that hold its ids;
+* ``touched/v=<n>/`` -- those ids; earlier rows of them are out of date;
 * ``commits/n=<n>/`` -- one JSON row per committed object, written **last**.
 
 A commit exists only once its rows are written (Spark's job commit is atomic), so a stop at
-any point leaves the last committed state, and a rerun skips committed objects. The state
-is, per bucket, the rows of the latest committed version that wrote it.
+any point leaves the last committed state, and a rerun skips committed objects. Readers leave
+rows out of date aside; :meth:`IncrementalCuration.compact` writes the state anew without them,
+which is worth doing once they are a large part of it.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from curata.streaming.merge import merge_batch
 
 BATCH_PATTERN = r"landing/([^/]+)/"
 DEFAULT_BUCKETS = 64
+COMMIT_SCHEMA = "n int, batch_id string, source_object string, whole boolean"
 
 
 def state_key() -> F.Column:
@@ -77,48 +78,60 @@ class IncrementalCuration:
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.json(f"{self.root}/commits")
-        except AnalysisException:
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def last_commit(self) -> int | None:
         """The number of the latest committed run, or None."""
+        return self._commit_range()[1]
+
+    def _commit_range(self) -> tuple[int | None, int | None]:
+        """The latest commit that holds the whole state, and the latest of all."""
         commits = self._commits()
         if commits is None:
-            return None
-        row = commits.agg(F.max("n").alias("n")).first()
-        return None if row is None or row["n"] is None else int(row["n"])
+            return None, None
+        return tuple(commits.agg(F.max(F.when(F.col("whole"), F.col("n"))), F.max("n")).first())
 
     def committed_objects(self) -> DataFrame | None:
         """Distinct source objects of all committed runs, or None."""
         commits = self._commits()
-        return None if commits is None else commits.select("source_object").distinct()
-
-    def _bucket_versions(self, only: list | None = None) -> dict:
-        """Bucket -> version of its latest committed rewrite (at most one row per bucket)."""
-        n = self.last_commit()
-        if n is None:
-            return {}
-        written = self.spark.read.json(f"{self.root}/buckets").filter(F.col("n") <= n)
-        if only is not None:
-            written = written.filter(F.col("bucket").isin(only))
-        rows = written.groupBy("bucket").agg(F.max("n").alias("n")).collect()
-        return {int(r["bucket"]): int(r["n"]) for r in rows}
+        return None if commits is None else commits.filter("source_object IS NOT NULL").select("source_object").distinct()
 
     def state(self, only: list | None = None) -> DataFrame | None:
         """The committed classified state, or only the given buckets of it."""
-        versions = self._bucket_versions(only)
-        if not versions:
-            return None if only is None or self.last_commit() is None else self._empty_state()
-        paths = [f"{self.root}/state/v={v}/bucket={b}" for b, v in sorted(versions.items())]
-        df = self.spark.read.option("basePath", f"{self.root}/state").parquet(*paths)
-        return df.drop("v", "bucket")
-
-    def _empty_state(self) -> DataFrame:
-        any_version = self._bucket_versions()
-        b, v = next(iter(any_version.items()))
-        df = self.spark.read.option("basePath", f"{self.root}/state").parquet(f"{self.root}/state/v={v}/bucket={b}")
-        return df.drop("v", "bucket").limit(0)
+        first, last = self._commit_range()
+        if last is None:
+            return None
+        rows = self.spark.read.parquet(f"{self.root}/state").filter(F.col("v").between(first, last))
+        if only is not None:
+            rows = rows.filter(F.col("bucket").isin(only))
+        later = self.spark.read.parquet(f"{self.root}/touched").filter((F.col("v") > first) & (F.col("v") <= last))
+        later = later.groupBy(F.col("record_id_n").alias("_key")).agg(F.max("v").alias("_last"))
+        keyed = rows.withColumn("_key", state_key())
+        outdated = (keyed["_key"] == later["_key"]) & (keyed["v"] < later["_last"])
+        return keyed.join(later, outdated, "left_anti").drop("_key", "v", "bucket")
+
+    def compact(self) -> None:
+        """Write the state anew as one commit, without rows that are out of date. Earlier folders stay."""
+        last = self.last_commit()
+        if last is None:
+            return
+        self._write_state(self._state_or_fail(), last + 1, whole=True)
+        self.defect_counts().write.mode("overwrite").parquet(f"{self.root}/defect_counts/v={last + 1}")
+        self._commit(self.spark.createDataFrame([(None,)], "source_object string"), last + 1, "compaction", whole=True)
+
+    def _write_state(self, rows: DataFrame, n: int, whole: bool) -> None:
+        bucketed = rows.withColumn("bucket", bucket_of(self.buckets))
+        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/state/v={n}")
+        ids = rows.filter(F.col("key_eligible") & F.lit(not whole)).select("record_id_n").distinct()
+        ids.write.mode("overwrite").parquet(f"{self.root}/touched/v={n}")
+
+    def _commit(self, objects: DataFrame, n: int, tag: str, whole: bool) -> None:
+        line = objects.select(F.lit(n).alias("n"), F.lit(tag).alias("batch_id"), "source_object", F.lit(whole).alias("whole"))
+        line.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/n={n}")
 
     # ------------------------------------------------------------ outputs
 
@@ -191,17 +204,13 @@ class IncrementalCuration:
 
         if new.isEmpty():
             return
-        n = (self.last_commit() or 0) + 1
+        last = self.last_commit()
+        n = (last or 0) + 1
         keyed = curation.prekey_flags(typed_records(new), self.contract).select(bucket_of(self.buckets).alias("b"))
         touched = [int(r["b"]) for r in keyed.distinct().collect()]  # at most ``buckets`` values
-        old = self.state(only=touched) if self.last_commit() is not None else None
+        old = self.state(only=touched)
         merged = merge_batch(old, new, self.sensors, self.contract)
-        merged.state.withColumn("bucket", bucket_of(self.buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{self.root}/state/v={n}"
-        )
-        self.spark.createDataFrame([(n, b) for b in touched], "n int, bucket int").coalesce(1).write.mode(
-            "overwrite"
-        ).json(f"{self.root}/buckets/n={n}")
+        self._write_state(merged.added, n, whole=last is None)
         self._write_changes(merged, n)
         delta = defects.defect_counts(defects.defect_rows(merged.added)).unionByName(
             defects.defect_counts(defects.defect_rows(merged.removed)).withColumn(
@@ -217,10 +226,7 @@ class IncrementalCuration:
             .filter(F.col("defect_count") != 0)
         )
         counts.write.mode("overwrite").parquet(f"{self.root}/defect_counts/v={n}")
-        objects = new.select("source_object").distinct()
-        objects.select(F.lit(n).alias("n"), F.lit(tag).alias("batch_id"), "source_object").coalesce(1).write.mode(
-            "errorifexists"
-        ).json(f"{self.root}/commits/n={n}")
+        self._commit(new.select("source_object").distinct(), n, tag, whole=last is None)
 
     def _write_changes(self, merged, n: int) -> None:
         before = curation.curated_rows(merged.removed).select("record_id")

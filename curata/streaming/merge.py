@@ -67,7 +67,8 @@ def merge_batch(
         .drop("_key")
         .withColumn("_touched", F.coalesce(F.col("_touched"), F.lit(False)))
     )
-    removed = marked.filter(F.col("_touched")).drop("_touched")
+    # Stored, as the batch's rows, change list and revised counts all read it.
+    removed = materialize(marked.filter(F.col("_touched")).drop("_touched"), "replaced-records")
     kept = marked.filter(~F.col("_touched")).drop("_touched")
     redo = _as_envelopes(removed).unionByName(new_envelopes.select(*STATE_COLUMNS))
     # Computed once: the new state, the change list and the revised counts all read it.

@@ -1,5 +1,7 @@
 import tempfile
 
+from pyspark.sql import functions as F
+
 from curata.operators import curation, defects
 from curata.plans import observations as obs
 from curata.session import read_table, read_with_row_identity
@@ -30,6 +32,26 @@ def test_incremental_equals_full_curation_across_stops(spark, sf001):
     assert _rows(resumed.defect_counts()) == _rows(counts)
 
 
+def test_a_small_batch_writes_only_its_ids(spark, sf001, tmp_path, monkeypatch):
+    envelopes, sensors = obs.load_envelopes(spark, sf001), read_table(spark, sf001, "sensors")
+    state = IncrementalCuration(spark, str(tmp_path), sensors)
+    ids = obs.latest_versions(spark, sf001).filter("record_id_n IS NOT NULL").select("record_id_n").orderBy("record_id_n").limit(5)
+    few = envelopes.join(ids, F.expr("upper(trim(record_id)) = record_id_n"), "left_semi").filter("source_row % 2 = 0")
+    state.commit_envelopes(envelopes.exceptAll(few), "most")
+    state.commit_envelopes(few, "few")
+    full = obs.load_outputs(spark, sf001)
+    written = spark.read.parquet(f"{tmp_path}/state").filter("v = 2")
+    assert 0 < written.count() < 50 and written.select("record_id_n").distinct().count() <= 5
+    assert _rows(state.curated()) == _rows(full.curated) and _rows(state.duplicates()) == _rows(full.duplicates)
+    with monkeypatch.context() as stopped:  # a run that ends before its commit
+        stopped.setattr(state, "_commit", lambda *_, **__: None)
+        state.commit_envelopes(few.withColumn("source_object", F.lit("later")), "lost")
+    assert _rows(state.curated()) == _rows(full.curated)
+    state.compact()
+    assert state.last_commit() == 3 and _rows(state.quarantine()) == _rows(full.quarantine) and _rows(state.curated()) == _rows(full.curated)
+    assert _rows(state.defect_counts()) == _rows(defects.defect_counts(defects.defect_rows(full.classified)))
+
+
 def test_stream_curation_and_restart(spark, sf001):
     root = tempfile.mkdtemp(prefix="stream-")
     state = stream.curate_stream(spark, sf001, root)
