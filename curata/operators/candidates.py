@@ -190,9 +190,27 @@ def candidate_stats(candidates: DataFrame, qa: DataFrame, contract: Contract = T
         count_if(F.col("id_n").isNotNull() & F.col("_m")).alias("qa_matched_ids"),
         count_if(F.col("_a")).alias("qa_agreeing_ids"),
     )
-    out = base.join(qa_stats, "candidate_id", "left").fillna(0, ["qa_rows", "qa_matched_ids", "qa_agreeing_ids"])
+    return release_statistics(base.join(qa_stats, "candidate_id", "left").fillna(0, ["qa_rows", "qa_matched_ids", "qa_agreeing_ids"]))
+
+
+# What the release statistics are made of. Each is a sum over a candidate's normalised ids, so it can be
+# corrected by what one id adds to it.
+STATISTIC_COUNTS = (
+    "rows",
+    "distinct_record_ids",
+    "null_temperature_rows",
+    "out_of_range_rows",
+    "required_failure_rows",
+    "qa_rows",
+    "qa_matched_ids",
+    "qa_agreeing_ids",
+)
+
+
+def release_statistics(counts: DataFrame) -> DataFrame:
+    """The eleven release statistics from :data:`STATISTIC_COUNTS` per candidate."""
     qa_rows = F.col("qa_rows")
-    return out.select(
+    return counts.select(
         "candidate_id",
         "rows",
         "distinct_record_ids",

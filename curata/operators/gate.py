@@ -3,9 +3,9 @@
 All reasons are collected, none short-circuits. A pass makes a candidate eligible for
 review; the gate never publishes or alters a candidate.
 
-Probes (:func:`probe_gate`) copy each passing candidate with one known fault injected and
-run the same gate over all copies at once: a copy's candidate and batch ids are renamed
-``<id>@<probe>``, so copies never meet each other's rows in any join.
+Probes (:func:`probe_gate`) inject one known fault at a time into each passing candidate's statistics
+and metadata and run the same gate over all of them at once: their candidate and batch ids are renamed
+``<id>@<probe>``, so probes never meet each other's rows in any join.
 """
 
 from __future__ import annotations
@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from curata.contract import TELEMETRY, Contract
 from curata.functions.columns import coalesce_false, is_blank, normalize_key
-from curata.operators.candidates import candidate_stats, near_matches, qa_rows_of_candidates, candidate_values
+from curata.operators.candidates import (
+    STATISTIC_COUNTS,
+    candidate_batches,
+    candidate_stats,
+    candidate_values,
+    near_matches,
+    qa_rows_of_candidates,
+    release_statistics,
+)
 from curata.operators.governance import catalog_violations, check_lineage
 from curata.session import materialize
 from curata.sources.envelopes import compare_record_counts, object_record_counts
@@ -38,15 +46,14 @@ def owners(name) -> Column:
     return F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
 
 
-def metadata_failures(candidate_rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def metadata_failures(stats: DataFrame, batches: DataFrame, catalog: DataFrame) -> DataFrame:
     """Candidates whose catalog metadata fails: one ``candidate_id`` per failing candidate.
 
     Fails when no entry has the candidate's id, when such an entry has a blank steward or a
     row count other than the candidate's rows, or when any entry of the candidate (its id,
     ids under ``<id>/`` and ids under ``raw/<batch>/``) breaks a catalog rule.
     """
-    batches = candidate_rows.select("candidate_id", "batch_id").distinct()
-    rows = candidate_rows.groupBy("candidate_id").agg(F.count(F.lit(1)).alias("_rows"))
+    rows = stats.select("candidate_id", F.col("rows").alias("_rows"))
     own = catalog.select(F.col("dataset_id").alias("candidate_id"), "steward", "row_count")
     no_entry = rows.join(own, "candidate_id", "left_anti").select("candidate_id")
     bad_entry = (
@@ -72,14 +79,14 @@ def metadata_failures(candidate_rows: DataFrame, catalog: DataFrame) -> DataFram
     return flagged.distinct()
 
 
-def integrity_failures(candidate_rows: DataFrame, counts: DataFrame, manifest: DataFrame) -> DataFrame:
+def integrity_failures(batches: DataFrame, counts: DataFrame, manifest: DataFrame) -> DataFrame:
     """Candidates whose batch has a manifest object that is short, long or missing.
 
     ``counts`` holds the physical records per object (:func:`object_record_counts`).
     """
     bad = compare_record_counts(counts, manifest).filter(F.col("status").isin("ROW_COUNT", "MISSING"))
     bad_batches = bad.join(manifest.select("object_key", "batch_id"), "object_key").select("batch_id").distinct()
-    return candidate_rows.select("candidate_id", "batch_id").distinct().join(bad_batches, "batch_id").select("candidate_id").distinct()
+    return batches.join(bad_batches, "batch_id").select("candidate_id").distinct()
 
 
 def release_gate(
@@ -100,8 +107,16 @@ def release_gate(
     """
     if object_counts is None:
         object_counts = object_record_counts(records, lines)
+    stats = materialize(candidate_stats(candidate_rows, qa, contract), "candidate-stats")
+    batches = materialize(candidate_batches(candidate_rows), "candidate-batches")
+    return decide(stats, batches, catalog, lineage, manifest, object_counts, contract)
+
+
+def decide(
+    stats: DataFrame, batches: DataFrame, catalog: DataFrame, lineage: DataFrame, manifest: DataFrame, object_counts: DataFrame, contract: Contract = TELEMETRY
+) -> DataFrame:
+    """:func:`release_gate` from the candidates' statistics and their (candidate_id, batch_id) pairs."""
     th = contract.thresholds
-    stats = candidate_stats(candidate_rows, qa, contract)
     stat_reasons = stats.select(
         "candidate_id",
         F.array_compact(
@@ -116,9 +131,9 @@ def release_gate(
     )
     ids = stats.select("candidate_id")
     tagged = [
-        metadata_failures(candidate_rows, catalog).withColumn("reason", F.lit("METADATA")),
+        metadata_failures(stats, batches, catalog).withColumn("reason", F.lit("METADATA")),
         check_lineage(ids, lineage).filter(~F.col("lineage_ok")).select("candidate_id").withColumn("reason", F.lit("LINEAGE")),
-        integrity_failures(candidate_rows, object_counts, manifest).withColumn("reason", F.lit("INPUT_INTEGRITY")),
+        integrity_failures(batches, object_counts, manifest).withColumn("reason", F.lit("INPUT_INTEGRITY")),
         stat_reasons.select("candidate_id", F.explode("r").alias("reason")),
     ]
     reasons = tagged[0]
@@ -165,65 +180,24 @@ def probe_gate(
     candidate's own output from completed events; P08 removes the candidate row of one QA
     id (a disagreeing id when there is one, so agreement does not move). Every probe keeps
     the catalog row count equal to the copy's rows.
+
+    No candidate is copied: a probe changes the rows of one id, and the candidate's statistics are
+    corrected by what that id adds to them before and after.
     """
     counts = object_record_counts(records, lines)
-    base = release_gate(candidate_rows, qa, catalog, lineage, manifest, contract=contract, object_counts=counts)
-    # One row per passing candidate: computed once, then shared by every copy below.
+    stats = materialize(candidate_stats(candidate_rows, qa, contract), "candidate-stats")
+    batches = materialize(candidate_batches(candidate_rows), "candidate-batches")
+    base = decide(stats, batches, catalog, lineage, manifest, counts, contract)
+    # One row per passing candidate: computed once, then shared by every probe below.
     passing = materialize(base.filter(F.col("decision") == "PASS").select("candidate_id"))
-    probes = F.explode(F.array(*[F.lit(p) for p in PROBES])).alias("probe_id")
-    pc = passing.select("candidate_id", probes)
+    pc = passing.select("candidate_id", F.explode(F.array(*[F.lit(p) for p in PROBES])).alias("probe_id"))
     copy_id = F.concat(F.col("candidate_id"), F.lit("@"), F.col("probe_id"))
+    probed = probed_statistics(candidate_rows.join(passing, "candidate_id", "left_semi"), qa, stats.join(pc, "candidate_id"), copy_id, contract)
+    probed = materialize(probed, "probed-stats")
 
-    rows = candidate_rows.join(pc, "candidate_id")
-    first_id = rows.groupBy("candidate_id", "probe_id").agg(F.min("record_id").alias("_first"))
-    # The smallest-record_id row, taken once per copy: ids may repeat, so pick one row.
-    first_row = rows.join(first_id, ["candidate_id", "probe_id"]).filter(F.col("record_id") == F.col("_first"))
-    one_row = first_row.groupBy("candidate_id", "probe_id").agg(
-        F.min(F.struct("source_object", "source_row")).alias("_k")
-    )
-    rows = rows.join(one_row, ["candidate_id", "probe_id"], "left")
-    hit = coalesce_false(
-        (F.col("source_object") == F.col("_k.source_object")) & (F.col("source_row") == F.col("_k.source_row"))
-    )
-    temp = (
-        F.when(hit & (F.col("probe_id") == "P02"), F.lit("100.00").cast("decimal(8,2)"))
-        .when(hit & (F.col("probe_id") == "P03"), F.lit(None).cast("decimal(8,2)"))
-        .otherwise(F.col("temperature_c"))
-    )
-    rows = rows.withColumn("temperature_c", temp)
-    repeat = F.when(hit & (F.col("probe_id") == "P04"), F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
-    rows = rows.withColumn("_rep", F.explode(repeat)).drop("_rep")
-
-    # P08: drop the candidate rows of one QA id of the batch.
-    qa_c = qa_rows_of_candidates(candidate_rows, qa).join(passing, "candidate_id")
-    agreeing = near_matches(
-        candidate_values(candidate_rows), qa_c, ["candidate_id", "id_n"], "temperature_c", "reference_c", contract
-    ).select("candidate_id", "id_n").distinct().withColumn("_agrees", F.lit(True))
-    matched_ids = qa_c.select("candidate_id", "id_n").distinct().join(
-        candidate_values(candidate_rows).select("candidate_id", "id_n").distinct(), ["candidate_id", "id_n"]
-    )
-    pick = (
-        matched_ids.join(agreeing, ["candidate_id", "id_n"], "left")
-        .groupBy("candidate_id")
-        .agg(F.min(F.struct(coalesce_false(F.col("_agrees")).alias("a"), F.col("id_n").alias("id"))).alias("_p"))
-        .select("candidate_id", F.col("_p.id").alias("_drop_id"), F.lit("P08").alias("probe_id"))
-    )
-    rows = rows.join(pick, ["candidate_id", "probe_id"], "left").filter(
-        F.col("_drop_id").isNull() | ~coalesce_false(normalize_key("record_id") == F.col("_drop_id"))
-    )
-
-    copy_rows = rows.select(
-        copy_id.alias("candidate_id"),
-        F.concat(F.col("batch_id"), F.lit("@"), copy_id).alias("batch_id"),
-        *[c for c in candidate_rows.columns if c not in ("candidate_id", "batch_id")],
-    )
-
-    # QA, manifest and catalog copies follow the renamed batch and candidate ids.
-    cb = candidate_rows.select("candidate_id", "batch_id").distinct().join(pc, "candidate_id")
-    cb = cb.withColumn("_copy", copy_id)
-    qa_copy = qa.join(cb, "batch_id").select(
-        "record_id", F.concat(F.col("batch_id"), F.lit("@"), F.col("_copy")).alias("batch_id"), "reference_c"
-    )
+    # Manifest and catalog copies follow the renamed batch and candidate ids.
+    cb = batches.join(pc, "candidate_id").withColumn("_copy", copy_id)
+    batch_copy = cb.select(F.col("_copy").alias("candidate_id"), F.concat(F.col("batch_id"), F.lit("@"), F.col("_copy")).alias("batch_id"))
     man = manifest.join(cb, "batch_id")
     first_obj = man.groupBy("_copy").agg(F.min("object_key").alias("_first_obj"))
     man = man.join(first_obj, "_copy")
@@ -245,10 +219,9 @@ def probe_gate(
     )
     counts_copy = counts.join(obj_copy, "source_object").select(F.col("_ck").alias("source_object"), "actual_records")
 
-    copy_counts = copy_rows.groupBy("candidate_id").agg(F.count(F.lit(1)).alias("_rows"))
     cat_cand = catalog.withColumn("_owner", F.explode(owners("dataset_id"))).join(pc.withColumnRenamed("candidate_id", "_owner"), "_owner")
     cat_cand = cat_cand.withColumn("_copy", F.concat(F.col("_owner"), F.lit("@"), F.col("probe_id")))
-    cat_cand = cat_cand.join(copy_counts.withColumnRenamed("candidate_id", "_copy"), "_copy", "left")
+    cat_cand = cat_cand.join(probed.select(F.col("candidate_id").alias("_copy"), F.col("rows").alias("_rows")), "_copy", "left")
     is_own = F.col("dataset_id") == F.col("_owner")
     renamed_id = F.concat(F.col("_copy"), F.expr("substring(dataset_id, length(_owner) + 1)"))
     cat_cand = cat_cand.withColumns(
@@ -283,12 +256,9 @@ def probe_gate(
         ev.drop("outputs"), "_eid"
     ).select(*[c if c != "outputs" else "outputs" for c in lineage.columns])
 
-    # Each copied input is read several times by the gate; compute each once. Their size is
-    # bounded by the passing candidates' own rows, QA rows and metadata, times eight probes.
-    copies = [materialize(df) for df in (copy_rows, qa_copy, cat_copy, lin_copy, man_copy, counts_copy)]
-    decisions = release_gate(
-        copies[0], copies[1], copies[2], copies[3], copies[4], contract=contract, object_counts=copies[5]
-    )
+    # Each copied input is read several times by the gate; compute each once. They hold metadata only.
+    copies = [materialize(df) for df in (batch_copy, cat_copy, lin_copy, man_copy, counts_copy)]
+    decisions = decide(probed, *copies, contract)
     # The probe id follows the last '@', so candidate ids may contain '@' themselves.
     return decisions.select(
         F.regexp_extract("candidate_id", r"^(.*)@([^@]*)$", 1).alias("candidate_id"),
@@ -296,3 +266,42 @@ def probe_gate(
         "decision",
         "reasons",
     )
+
+
+def probed_statistics(rows: DataFrame, qa: DataFrame, stats: DataFrame, copy_id: Column, contract: Contract) -> DataFrame:
+    """Statistics of every probe's changed candidate, named by ``copy_id``.
+
+    ``rows`` are those of the passing candidates, in which each stored id is unique and no value missing;
+    ``stats`` has their statistics once per probe.
+    """
+    values = candidate_values(rows)
+    first = rows.groupBy("candidate_id").agg(F.min("record_id").alias("_first"))
+    changed = first.select(
+        "candidate_id", normalize_key("_first").alias("id_n"), "_first", F.explode(F.array(*map(F.lit, ("P02", "P03", "P04")))).alias("probe_id")
+    )
+    # P08 takes the rows of a disagreeing QA id if there is one.
+    held = qa_rows_of_candidates(rows, qa).join(values.select("candidate_id", "id_n").distinct(), ["candidate_id", "id_n"], "left_semi")
+    agreeing = near_matches(values, held, ["candidate_id", "id_n"], "temperature_c", "reference_c", contract)
+    agreeing = agreeing.select("candidate_id", "id_n").distinct().withColumn("_agrees", F.lit(True))
+    picked = (
+        held.select("candidate_id", "id_n").distinct().join(agreeing, ["candidate_id", "id_n"], "left")
+        .groupBy("candidate_id")
+        .agg(F.min(F.struct(coalesce_false("_agrees"), "id_n")).alias("_p"))
+        .select("candidate_id", "_p.id_n", F.lit("P08").alias("probe_id"))
+    )
+    ids = changed.unionByName(picked, allowMissingColumns=True)
+    keyed = rows.withColumn("id_n", normalize_key("record_id")).join(ids, ["candidate_id", "id_n"])
+    before = materialize(keyed.withColumn("candidate_id", copy_id), "probed-ids")
+    hit, probe = F.col("record_id") == F.col("_first"), F.col("probe_id")
+    value = F.when(hit & (probe == "P02"), F.lit("100.00").cast("decimal(8,2)")).when(hit & (probe == "P03"), F.lit(None)).otherwise(F.col("temperature_c"))
+    times = F.when(hit & (probe == "P04"), 2).otherwise(1)
+    after = before.filter(probe != "P08").withColumns({"temperature_c": value, "_copies": F.explode(F.array_repeat(F.lit(0), times))})
+    sample = qa.withColumn("id_n", normalize_key("record_id")).join(before.select("batch_id", "id_n").distinct(), ["batch_id", "id_n"], "left_semi")
+
+    def signed(frame: DataFrame, sign: int) -> DataFrame:
+        # The QA sample itself stays as it is.
+        return frame.select("candidate_id", *((F.lit(0 if name == "qa_rows" else sign) * F.col(name)).alias(name) for name in STATISTIC_COUNTS))
+
+    parts = stats.select(copy_id.alias("candidate_id"), *STATISTIC_COUNTS)
+    parts = parts.unionByName(signed(candidate_stats(after, sample, contract), 1)).unionByName(signed(candidate_stats(before, sample, contract), -1))
+    return release_statistics(parts.groupBy("candidate_id").agg(*(F.sum(name).alias(name) for name in STATISTIC_COUNTS)))

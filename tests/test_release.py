@@ -394,4 +394,28 @@ def test_faulty_entries_below_a_batch_count_but_not_the_batch_itself(spark, sf00
         entry = template.selectExpr("* EXCEPT (columns)", f"CAST({columns} AS {template.schema['columns'].dataType.simpleString()}) AS columns")
         entry = entry.withColumn("dataset_id", F.lit(name))
         entries = entry if entries is None else entries.unionByName(entry)
-    assert {r.candidate_id for r in gate.metadata_failures(rows, entries).collect()} == {"c2"}
+    assert {r.candidate_id for r in gate.metadata_failures(rows.groupBy("candidate_id").agg(F.count("*").alias("rows")), rows.select("candidate_id", "batch_id").distinct(), entries).collect()} == {"c2"}
+
+
+def test_corrected_statistics_equal_those_of_altered_candidates(spark, sf001):
+    from curata.operators.candidates import candidate_stats
+
+    # Made up for the test: the smallest id is in the QA sample too, twice, and another id differs from one only in case.
+    row = spark.read.parquet(f"{sf001}/candidate_rows.parquet").na.drop().limit(1)
+    names = ["R1", "R2", "R3", "r3"]
+    rows = row.select("*").withColumns({"candidate_id": F.lit("c"), "batch_id": F.lit("b"), "record_id": F.explode(F.array(*map(F.lit, names)))})
+    rows = rows.withColumn("temperature_c", F.when(F.col("record_id") == "R3", 21).otherwise(20).cast("decimal(8,2)")).cache()
+    qa = spark.createDataFrame([("R1", "b", 20), ("r1", "b", 25), ("R2", "b", 22), ("R3", "b", 20)], "record_id string, batch_id string, reference_c int")
+    qa = qa.withColumn("reference_c", F.col("reference_c").cast("decimal(8,2)"))
+    first = F.col("record_id") == "R1"
+    altered = {
+        "c@P01": rows,
+        "c@P02": rows.withColumn("temperature_c", F.when(first, 100).otherwise(F.col("temperature_c")).cast("decimal(8,2)")),
+        "c@P03": rows.withColumn("temperature_c", F.when(~first, F.col("temperature_c"))),
+        "c@P04": rows.unionByName(rows.filter(first)),
+        "c@P08": rows.filter("record_id != 'R2'"),
+    }
+    stats = candidate_stats(rows, qa).withColumn("probe_id", F.explode(F.array(*(F.lit(name[2:]) for name in altered))))
+    found = gate.probed_statistics(rows, qa, stats, F.concat_ws("@", "candidate_id", "probe_id"), gate.TELEMETRY).collect()
+    expected = {name: tuple(candidate_stats(changed, qa).first())[1:] for name, changed in altered.items()}
+    assert {each.candidate_id: tuple(each)[1:] for each in found} == expected
