@@ -38,9 +38,10 @@ def _counted(batches: Iterator[pa.RecordBatch], respell: Callable[[int, str], st
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             found = Counter(find((text.as_py() or "").translate(_LOWER)))
             if respell:
-                for word in list(found):
-                    if (other := respell(doc_id, word)) != word:
-                        found[other] += found.pop(word)
+                spelled: Counter = Counter()  # a new one, as a changed word may equal another that is yet to be changed
+                for word, n in found.items():
+                    spelled[respell(doc_id, word)] += n
+                found = spelled
             words.update(found)
             if len(words) > WORDS_IN_MEMORY:
                 yield flushed()

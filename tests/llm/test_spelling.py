@@ -43,3 +43,9 @@ def test_words_are_runs_of_latin_letters(spark, documents):
     changed = count_words(docs, lambda doc_id, word: word[1:] if doc_id == 1 else word)
     assert {tuple(row) for row in changed.collect()} == {("ello", 2), ("hello", 1), ("örld", 1), ("orld", 1), ("ÉÉ", 1)}
     assert spelling_variants(count_words(docs.limit(0))).count() == 0
+
+
+def test_each_word_is_respelled_once(spark, documents):
+    docs = documents([(1, "abcde abcd abc abcd")])
+    shorter = count_words(docs, lambda doc_id, word: word[:-1])
+    assert {tuple(row) for row in shorter.collect()} == {("abcd", 1), ("abc", 2), ("ab", 1)}
