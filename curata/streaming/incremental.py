@@ -1,8 +1,10 @@
 """Batch-by-batch curation that resumes safely after a stop.
 
 Objects arrive in batches (the path segment after ``landing/``). Each run takes the
-objects not yet committed, batch by batch in ascending order, and merges them into the
-standing classified state (:mod:`curata.streaming.merge`). A new winner replaces its
+objects not yet committed, their batches in ascending order, and merges them into the
+standing classified state (:mod:`curata.streaming.merge`). One batch makes one commit; of a
+backlog, a commit takes as many batches as were committed before it, so the standing state
+is read a few times in all and not once per batch. A new winner replaces its
 curated row or removes it; the replaced winner moves to the duplicate ledger; a
 quarantined old winner leaves the quarantine. The ledgers therefore always equal a full
 recomputation.
@@ -31,8 +33,9 @@ from curata.contract import TELEMETRY, Contract
 from curata.operators import curation
 from curata.operators.registry import assert_consistent, normalize_registry
 from curata.operators.typed import typed_records
+from curata.session import materialize
 from curata.sources.envelopes import stage_envelopes
-from curata.streaming.merge import merge_batch
+from curata.streaming.merge import STATE_COLUMNS, merge_batch
 
 BATCH_PATTERN = r"landing/([^/]+)/"
 DEFAULT_BUCKETS = 64
@@ -100,8 +103,8 @@ class IncrementalCuration:
         commits = self._commits()
         return None if commits is None else commits.filter("source_object IS NOT NULL").select("source_object").distinct()
 
-    def state(self, only: list | None = None) -> DataFrame | None:
-        """The committed classified state, or only the given buckets of it."""
+    def state(self, only: list | None = None, ids: DataFrame | None = None) -> DataFrame | None:
+        """The committed classified state, or only the given buckets of it, or only the given ids (``record_id_n``)."""
         first, last = self._commit_range()
         if last is None:
             return None
@@ -111,6 +114,8 @@ class IncrementalCuration:
         later = self.spark.read.parquet(f"{self.root}/touched").filter((F.col("v") > first) & (F.col("v") <= last))
         later = later.groupBy(F.col("record_id_n").alias("_key")).agg(F.max("v").alias("_last"))
         keyed = rows.withColumn("_key", state_key())
+        if ids is not None:
+            keyed = keyed.join(ids.select(F.col("record_id_n").alias("_key")), "_key", "left_semi")
         outdated = (keyed["_key"] == later["_key"]) & (keyed["v"] < later["_last"])
         return keyed.join(later, outdated, "left_anti").drop("_key", "v", "bucket")
 
@@ -121,16 +126,19 @@ class IncrementalCuration:
             return
         self._write_state(self._state_or_fail(), last + 1, whole=True)
         self.defect_counts().write.mode("overwrite").parquet(f"{self.root}/defect_counts/v={last + 1}")
-        self._commit(self.spark.createDataFrame([(None,)], "source_object string"), last + 1, "compaction", whole=True)
+        self._commit(self.spark.createDataFrame([(None,)], "source_object string"), last + 1, F.lit("compaction"), whole=True)
 
-    def _write_state(self, rows: DataFrame, n: int, whole: bool) -> None:
+    def _write_state(self, rows: DataFrame, n: int, whole: bool) -> DataFrame:
+        """Write the rows of commit ``n`` and the ids among them; returns the rows as stored."""
         bucketed = rows.withColumn("bucket", bucket_of(self.buckets))
         bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/state/v={n}")
-        ids = rows.filter(F.col("key_eligible") & F.lit(not whole)).select("record_id_n").distinct()
+        stored = self.spark.read.schema(rows.schema).parquet(f"{self.root}/state/v={n}")
+        ids = stored.filter(F.col("key_eligible") & F.lit(not whole)).select("record_id_n").distinct()
         ids.write.mode("overwrite").parquet(f"{self.root}/touched/v={n}")
+        return stored.select(*rows.columns)
 
-    def _commit(self, objects: DataFrame, n: int, tag: str, whole: bool) -> None:
-        line = objects.select(F.lit(n).alias("n"), F.lit(tag).alias("batch_id"), "source_object", F.lit(whole).alias("whole"))
+    def _commit(self, objects: DataFrame, n: int, tag: F.Column, whole: bool) -> None:
+        line = objects.select(F.lit(n).alias("n"), tag.alias("batch_id"), "source_object", F.lit(whole).alias("whole"))
         line.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/n={n}")
 
     # ------------------------------------------------------------ outputs
@@ -167,50 +175,60 @@ class IncrementalCuration:
     def run(self, records: DataFrame, lines: DataFrame, manifest: DataFrame, max_batches: int | None = None) -> int:
         """Commit pending batches in order; stop after ``max_batches``. Returns batches committed.
 
+        Each commit takes as many batches as were committed before, at least one. So the standing state
+        is read no more than the input is, however many batches wait.
+
         ``records`` and ``lines`` must carry ``copy_id`` (read them with
         :func:`curata.session.read_with_row_identity`).
         """
-        done = 0
-        for batch in self.pending_batches(records, lines):
-            if max_batches is not None and done >= max_batches:
-                break
-            self.commit_batch(batch, records, lines, manifest)
-            done += 1
+        pending = self.pending_batches(records, lines)[:max_batches]
+        commits, done = self._commits(), 0
+        before = 0 if commits is None else commits.select("batch_id").distinct().count()
+        while done < len(pending):
+            batches = pending[done : done + max(1, before + done)]
+            self.commit_batches(batches, records, lines, manifest)
+            done += len(batches)
         return done
 
-    def commit_batch(self, batch: str, records: DataFrame, lines: DataFrame, manifest: DataFrame) -> None:
-        """Merge the uncommitted objects of one batch, write the state, then the commit."""
+    def commit_batches(self, batches: list[str], records: DataFrame, lines: DataFrame, manifest: DataFrame) -> None:
+        """Merge the uncommitted objects of some batches, write the state, then one commit for all."""
         committed = self.committed_objects()
 
         def pending(df: DataFrame) -> DataFrame:
-            df = df.filter(batch_of(F.col("source_object")) == batch)
+            df = df.filter(batch_of(F.col("source_object")).isin(batches))
             return df if committed is None else df.join(committed, "source_object", "left_anti")
 
-        self.commit_envelopes(stage_envelopes(pending(records), pending(lines), manifest), batch)
+        self.commit_envelopes(stage_envelopes(pending(records), pending(lines), manifest))
 
     def is_committed(self, tag: str) -> bool:
         """Whether a run with this tag (a batch id or stream epoch) was committed."""
         commits = self._commits()
         return commits is not None and not commits.filter(F.col("batch_id") == tag).isEmpty()
 
-    def commit_envelopes(self, new: DataFrame, tag: str) -> None:
+    def commit_envelopes(self, new: DataFrame, tag: str | None = None) -> None:
         """Merge envelopes (with ``copy_id``), write state, changes and counts, then commit.
 
+        The commit log names each object's run by ``tag``, or by the object's own batch.
+
         ``changes`` lists, per touched id, an ``UPSERT`` with the new curated row or a
         ``DELETE`` when the id left the curated table; ``defect_counts`` is revised by the
         defect rows of the removed and added classified rows.
         """
         from curata.operators import defects
 
+        new = materialize(new.select(*STATE_COLUMNS), "new-envelopes")  # read several times, and parsing is costly
         if new.isEmpty():
             return
         last = self.last_commit()
         n = (last or 0) + 1
-        keyed = curation.prekey_flags(typed_records(new), self.contract).select(bucket_of(self.buckets).alias("b"))
-        touched = [int(r["b"]) for r in keyed.distinct().collect()]  # at most ``buckets`` values
-        old = self.state(only=touched)
-        merged = merge_batch(old, new, self.sensors, self.contract)
-        self._write_state(merged.added, n, whole=last is None)
+        old = None
+        if last is not None:
+            flagged = curation.prekey_flags(typed_records(new), self.contract).filter("key_eligible")
+            ids = flagged.select("record_id_n", bucket_of(self.buckets).alias("b")).distinct()
+            ids = materialize(ids, "incoming-ids")
+            touched = [int(r["b"]) for r in ids.select("b").distinct().collect()]  # at most ``buckets`` values
+            old = self.state(only=touched, ids=ids)
+        merged = merge_batch(old, new, self.sensors, self.contract, lambda rows: self._write_state(rows, n, whole=last is None))
         self._write_changes(merged, n)
         delta = defects.defect_counts(defects.defect_rows(merged.added)).unionByName(
             defects.defect_counts(defects.defect_rows(merged.removed)).withColumn(
@@ -226,7 +244,8 @@ class IncrementalCuration:
             .filter(F.col("defect_count") != 0)
         )
         counts.write.mode("overwrite").parquet(f"{self.root}/defect_counts/v={n}")
-        self._commit(new.select("source_object").distinct(), n, tag, whole=last is None)
+        name = batch_of(F.col("source_object")) if tag is None else F.lit(tag)
+        self._commit(new.select("source_object").distinct(), n, name, whole=last is None)
 
     def _write_changes(self, merged, n: int) -> None:
         before = curation.curated_rows(merged.removed).select("record_id")

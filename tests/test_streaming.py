@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from curata.operators import curation, defects
 from curata.plans import observations as obs
 from curata.session import read_table, read_with_row_identity
+from curata.sources.envelopes import stage_envelopes
 from curata.streaming import stream
 from curata.streaming.incremental import IncrementalCuration
 
@@ -74,3 +75,18 @@ def test_stream_intake_counts_survive_a_restart(spark, sf001):
     first = _rows(stream.intake_counts_stream(spark, sf001, root))
     again = _rows(stream.intake_counts_stream(spark, sf001, root))
     assert again == first
+
+
+def test_a_backlog_takes_few_commits(spark, sf001, tmp_path):
+    def dealt(name):  # the stored rows, as if they had come in eight batches
+        few = read_with_row_identity(spark, sf001, name).filter("source_row <= 80")
+        return few.withColumn("source_object", F.format_string("landing/b%d/%s", F.col("source_row") % 8, F.lit(name)))
+
+    records, lines = dealt("obs_records"), dealt("obs_lines")
+    manifest, sensors = read_table(spark, sf001, "source_manifest"), read_table(spark, sf001, "sensors")
+    state = IncrementalCuration(spark, str(tmp_path), sensors)
+    assert state.run(records, lines, manifest) == 8 and state.last_commit() == 4  # of 1, 1, 2 and 4 batches
+    assert state.is_committed("b7") and not state.is_committed("b8")
+    full = curation.classify(stage_envelopes(records, lines, manifest), sensors)
+    assert _rows(state.curated()) == _rows(curation.curated_rows(full))
+    assert _rows(state.defect_counts()) == _rows(defects.defect_counts(defects.defect_rows(full)))
