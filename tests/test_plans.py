@@ -3,6 +3,8 @@
 import re
 
 from curata.operators import curation
+from curata.operators.typed import typed_records
+from curata.operators.versions import attach_winners
 from curata.plans import observations as obs
 from curata.session import input_state, read_table
 
@@ -42,3 +44,11 @@ def test_changes_of_a_table_are_seen_without_reading_it(spark, tmp_path):
     assert before == input_state(spark, str(tmp_path), "readings")
     file.write_text("other")
     assert before != input_state(spark, str(tmp_path), "readings")
+
+
+def test_winners_are_attached_to_the_carried_columns_only(spark, sf001):
+    envelopes = obs.load_envelopes(spark, sf001)
+    flagged = curation.prekey_flags(typed_records(envelopes))
+    joined = attach_winners(flagged, carry=envelopes.columns)
+    pointer = {"n_versions", "winner_source_object", "winner_source_row", "winner_source_sha256", "is_winner"}
+    assert set(joined.columns) == {*envelopes.columns, *pointer} and joined.filter("is_winner").count() > 0
