@@ -52,3 +52,8 @@ def test_winners_are_attached_to_the_carried_columns_only(spark, sf001):
     joined = attach_winners(flagged, carry=envelopes.columns)
     pointer = {"n_versions", "winner_source_object", "winner_source_row", "winner_source_sha256", "is_winner"}
     assert set(joined.columns) == {*envelopes.columns, *pointer} and joined.filter("is_winner").count() > 0
+
+
+def test_a_replay_has_as_many_partitions_as_its_input_needs(spark, sf001):
+    dealt = obs._reordered(read_table(spark, sf001, "obs_records"), None)
+    assert re.search(r"Exchange rangepartitioning\(.*, 4\), REPARTITION_BY_COL", _plan(dealt))
