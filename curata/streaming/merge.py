@@ -44,14 +44,14 @@ def merge_batch(
     contract: Contract = TELEMETRY,
     store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> MergeResult:
-    """Merge new envelopes (with ``copy_id``) into a classified state (or start one).
+    """Merge new envelopes (stored, with ``copy_id``) into a classified state (or start one).
 
     Returns the new state plus the removed and added classified rows, from which callers
     derive retractions and updates of the curated table and revise running counts. ``store``
     writes the added rows once and returns them as stored.
     """
     if state is None:
-        added = store(curation.classify(new_envelopes, sensors, contract))
+        added = store(curation.classify(new_envelopes, sensors, contract, stored=True))
         empty = added.limit(0)
         return MergeResult(state=added, removed=empty, added=added)
     # Ids the batch touches: normalised ids of its key-eligible records.
@@ -78,5 +78,5 @@ def merge_batch(
     kept = marked.filter(~F.col("_touched")).drop("_touched")
     redo = _as_envelopes(removed).unionByName(new_envelopes.select(*STATE_COLUMNS))
     # Computed once: the new state, the change list and the revised counts all read it.
-    added = store(curation.classify(redo, sensors, contract, check_registry=False))
+    added = store(curation.classify(redo, sensors, contract, check_registry=False, stored=True))
     return MergeResult(state=kept.unionByName(added.select(*kept.columns)), removed=removed, added=added)

@@ -57,3 +57,13 @@ def test_winners_are_attached_to_the_carried_columns_only(spark, sf001):
 def test_a_replay_has_as_many_partitions_as_its_input_needs(spark, sf001):
     dealt = obs._reordered(read_table(spark, sf001, "obs_records"), None)
     assert re.search(r"Exchange rangepartitioning\(.*, 4\), REPARTITION_BY_COL", _plan(dealt))
+
+
+def test_single_records_are_classified_without_a_shuffle(spark, sf001):
+    envelopes, sensors = obs.load_envelopes(spark, sf001), read_table(spark, sf001, "sensors")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        assert "Exchange hashpartitioning" not in _plan(curation.classify(envelopes, sensors))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
