@@ -2,7 +2,7 @@
 
 import re
 
-from curata.operators import curation
+from curata.operators import curation, versions
 from curata.operators.typed import typed_records
 from curata.operators.versions import attach_winners
 from curata.plans import observations as obs
@@ -67,3 +67,11 @@ def test_single_records_are_classified_without_a_shuffle(spark, sf001):
         assert "Exchange hashpartitioning" not in _plan(curation.classify(envelopes, sensors))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_only_versions_of_repeated_ids_are_sorted(spark, sf001, monkeypatch):
+    classified, sorted_rows, rank = obs.load_classified(spark, sf001), [], versions.distributed_rank
+    monkeypatch.setattr(versions, "distributed_rank", lambda rows, key: sorted_rows.append(rows.count()) or rank(rows, key))
+    repeated = classified.filter("n_versions > 1").count()
+    assert versions.rank_versions(classified.filter("key_eligible")).filter("version_rank = 1").count() == classified.filter("is_winner").count()
+    assert sorted_rows == [repeated]
