@@ -22,10 +22,14 @@ def curated_history(classified: DataFrame, sensors: DataFrame, contract: Contrac
     """Every released state of each business id with its period of validity.
 
     The rows valid at a moment are what curation would have released from the records ingested until
-    then. A version that fails a rule releases nothing but still ends the one before it.
+    then. A version that fails a rule releases nothing but still ends the one before it. An id's only
+    version stands from its ingest time on.
     """
     eligible = classified.filter("key_eligible")
-    standing = eligible.join(standing_periods(eligible), ["record_id_n", "source_object", "source_row", "copy_id"])
+    repeated = eligible.filter("n_versions > 1")
+    standing = repeated.join(standing_periods(repeated), ["record_id_n", "source_object", "source_row", "copy_id"])
+    alone = eligible.filter("n_versions = 1").withColumns({"valid_from": F.col("ingest_ts"), "valid_to": F.lit(None).cast("timestamp_ntz")})
+    standing = standing.unionByName(alone)
     judged = curation.judge_versions(standing.withColumn("is_winner", F.lit(True)), site_lookup(normalize_registry(sensors)), contract)
     return curation.curated_rows(judged, "valid_from", "valid_to")
 

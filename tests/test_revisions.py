@@ -130,3 +130,11 @@ def test_hourly_series_equals_plain_python(spark, tables):
             hour += dt.timedelta(hours=1)
     found = site_hourly_series(curated, pairs).collect()
     assert len(found) == len(expected) and {(row.site, row.hour): tuple(row[2:]) for row in found} == expected
+
+
+def test_only_repeated_ids_have_their_periods_worked_out(spark, tables, monkeypatch):
+    folder, _, sensors = tables
+    classified, given, periods = load_classified(spark, folder), [], what_if.standing_periods
+    monkeypatch.setattr(what_if, "standing_periods", lambda rows: given.append(rows.count()) or periods(rows))
+    what_if.curated_history(classified, sensors)
+    assert given == [classified.filter("n_versions > 1").count()]
