@@ -42,14 +42,15 @@ def without_objects(classified: DataFrame, objects: DataFrame, sensors: DataFram
     the new row with the position of the old one.
     """
     withdrawn = materialize(objects.select("source_object").distinct(), "withdrawn-objects")
-    eligible = classified.filter("key_eligible")
-    touched = materialize(eligible.join(withdrawn, "source_object", "left_semi").select("record_id_n").distinct(), "touched-ids")
-    remaining = classified.join(withdrawn, "source_object", "left_anti")
-    versions = remaining.filter("key_eligible")
-    again = versions.join(touched, "record_id_n", "left_semi").select(*RECORD_COLUMNS)
-    again = materialize(curation.classify(again, sensors, contract, check_registry=False), "curated-again")
-    kept = remaining.filter("NOT key_eligible").unionByName(versions.join(touched, "record_id_n", "left_anti"))
-    old = curation.curated_rows(eligible.join(touched, "record_id_n", "left_semi"))
+    # An id's only version changes nothing elsewhere: it stays, or goes with its object.
+    alone = F.coalesce(F.col("n_versions"), F.lit(1)) == 1
+    versions = classified.filter(~alone)
+    touched = materialize(versions.join(withdrawn, "source_object", "left_semi").select("record_id_n").distinct(), "touched-ids")
+    again = versions.join(touched, "record_id_n", "left_semi").join(withdrawn, "source_object", "left_anti").select(*RECORD_COLUMNS)
+    again = curation.classify(again, sensors, contract, check_registry=False)
+    kept = classified.filter(alone).join(withdrawn, "source_object", "left_anti").unionByName(versions.join(touched, "record_id_n", "left_anti"))
+    gone = classified.filter(alone).join(withdrawn, "source_object", "left_semi")
+    old = curation.curated_rows(gone.unionByName(versions.join(touched, "record_id_n", "left_semi")))
     return kept.unionByName(again), released_changes(old, curation.curated_rows(again))
 
 

@@ -13,7 +13,7 @@ from curata.operators.registry import normalize_registry
 from curata.operators.series import site_hourly_series as hourly_series
 from curata.plans.jobs import write_outputs
 from curata.plans.observations import load_classified, verify_record_counts
-from curata.session import materialize, read_table, scratch_path
+from curata.session import read_table, scratch_path
 
 # A narrower temperature range, twice the time until a row is late, and a later cutoff.
 PROPOSED_CHANGES = {"temperature_range_c": {"min": 0, "max": 40}, "late_threshold_seconds": 1800, "as_of": "2026-02-10T00:00:00Z"}
@@ -35,7 +35,7 @@ def withdraw_failed_objects(spark: SparkSession, base: str, out: str) -> DataFra
     objects = spark.read.schema(failed.schema).parquet(f"{out}/withdrawn").select(F.col("object_key").alias("source_object"))
     remaining, changes = what_if.without_objects(load_classified(spark, base), objects, read_table(spark, base, "sensors"))
     changes.write.parquet(f"{out}/changes")
-    write_outputs(materialize(remaining, "remaining-records"), out)
+    write_outputs(remaining, out)
     return spark.read.schema(changes.schema).parquet(f"{out}/changes")
 
 

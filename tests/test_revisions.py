@@ -138,3 +138,12 @@ def test_only_repeated_ids_have_their_periods_worked_out(spark, tables, monkeypa
     monkeypatch.setattr(what_if, "standing_periods", lambda rows: given.append(rows.count()) or periods(rows))
     what_if.curated_history(classified, sensors)
     assert given == [classified.filter("n_versions > 1").count()]
+
+
+def test_only_repeated_ids_are_looked_for_after_a_withdrawal(spark, tables, monkeypatch):
+    folder, envelopes, sensors = tables
+    classified, stored, keep = load_classified(spark, folder), {}, what_if.materialize
+    monkeypatch.setattr(what_if, "materialize", lambda rows, label: stored.setdefault(label, keep(rows, label)))
+    what_if.without_objects(classified, envelopes.select("source_object").limit(1), sensors)
+    single = classified.filter("n_versions = 1").select("record_id_n")
+    assert stored["touched-ids"].join(single, "record_id_n").isEmpty()
