@@ -14,7 +14,7 @@ Storage, under a state folder on a shared file system:
 * ``state/v=<n>/bucket=<b>/`` -- the classified rows of the ids that commit ``n`` touched, by
   hash bucket (Parquet). Nothing else is written, so the rows written follow the batch, not the
   standing state; a batch reads the buckets that hold its ids;
-* ``touched/v=<n>/`` -- those ids; earlier rows of them are out of date;
+* ``touched/v=<n>/`` -- those of the ids that had rows before; these rows are out of date;
 * ``commits/n=<n>/`` -- one JSON row per committed object, written **last**.
 
 A commit exists only once its rows are written (Spark's job commit is atomic), so a stop at
@@ -33,6 +33,7 @@ from curata.contract import TELEMETRY, Contract
 from curata.operators import curation
 from curata.operators.registry import assert_consistent, normalize_registry
 from curata.operators.typed import typed_records
+from curata.operators.versions import possibly_among
 from curata.session import materialize
 from curata.sources.envelopes import stage_envelopes
 from curata.streaming.merge import STATE_COLUMNS, merge_batch
@@ -115,6 +116,7 @@ class IncrementalCuration:
         later = later.groupBy(F.col("record_id_n").alias("_key")).agg(F.max("v").alias("_last"))
         keyed = rows.withColumn("_key", state_key())
         if ids is not None:
+            keyed = possibly_among(keyed, ids.select(F.xxhash64("record_id_n").alias("hash")), "_key").filter("among").drop("among")
             keyed = keyed.join(ids.select(F.col("record_id_n").alias("_key")), "_key", "left_semi")
         outdated = (keyed["_key"] == later["_key"]) & (keyed["v"] < later["_last"])
         return keyed.join(later, outdated, "left_anti").drop("_key", "v", "bucket")
@@ -124,17 +126,17 @@ class IncrementalCuration:
         last = self.last_commit()
         if last is None:
             return
-        self._write_state(self._state_or_fail(), last + 1, whole=True)
+        self._write_state(self._state_or_fail(), last + 1)
         self.defect_counts().write.mode("overwrite").parquet(f"{self.root}/defect_counts/v={last + 1}")
         self._commit(self.spark.createDataFrame([(None,)], "source_object string"), last + 1, F.lit("compaction"), whole=True)
 
-    def _write_state(self, rows: DataFrame, n: int, whole: bool) -> DataFrame:
-        """Write the rows of commit ``n`` and the ids among them; returns the rows as stored."""
+    def _write_state(self, rows: DataFrame, n: int, replaced: DataFrame | None = None) -> DataFrame:
+        """Write the rows of commit ``n`` and the ids whose earlier rows they replace; returns the rows as stored."""
         bucketed = rows.withColumn("bucket", bucket_of(self.buckets))
         bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/state/v={n}")
         stored = self.spark.read.schema(rows.schema).parquet(f"{self.root}/state/v={n}")
-        ids = stored.filter(F.col("key_eligible") & F.lit(not whole)).select("record_id_n").distinct()
-        ids.write.mode("overwrite").parquet(f"{self.root}/touched/v={n}")
+        ids = stored.limit(0) if replaced is None else replaced
+        ids.select("record_id_n").write.mode("overwrite").parquet(f"{self.root}/touched/v={n}")
         return stored.select(*rows.columns)
 
     def _commit(self, objects: DataFrame, n: int, tag: F.Column, whole: bool) -> None:
@@ -221,14 +223,13 @@ class IncrementalCuration:
             return
         last = self.last_commit()
         n = (last or 0) + 1
-        old = None
+        old = returning = None
         if last is not None:
             flagged = curation.prekey_flags(typed_records(new), self.contract).filter("key_eligible")
-            ids = flagged.select("record_id_n", bucket_of(self.buckets).alias("b")).distinct()
-            ids = materialize(ids, "incoming-ids")
-            touched = [int(r["b"]) for r in ids.select("b").distinct().collect()]  # at most ``buckets`` values
-            old = self.state(only=touched, ids=ids)
-        merged = merge_batch(old, new, self.sensors, self.contract, lambda rows: self._write_state(rows, n, whole=last is None))
+            returning = self._returning_ids(flagged.select("record_id_n").distinct())
+            buckets = [row.bucket for row in returning.select("bucket").distinct().collect()]  # at most ``buckets`` values
+            old = self.state(only=buckets, ids=returning)
+        merged = merge_batch(old, new, self.sensors, self.contract, lambda rows: self._write_state(rows, n, returning))
         self._write_changes(merged, n)
         delta = defects.defect_counts(defects.defect_rows(merged.added)).unionByName(
             defects.defect_counts(defects.defect_rows(merged.removed)).withColumn(
@@ -247,13 +248,16 @@ class IncrementalCuration:
         name = batch_of(F.col("source_object")) if tag is None else F.lit(tag)
         self._commit(new.select("source_object").distinct(), n, name, whole=last is None)
 
+    def _returning_ids(self, ids: DataFrame) -> DataFrame:
+        """Those of the ids that the state holds already, with their ``bucket``. Only ids are shuffled for it."""
+        held = self.spark.read.parquet(f"{self.root}/state").filter("key_eligible").select("record_id_n", "bucket")
+        return materialize(held.join(ids, "record_id_n", "left_semi").distinct(), "returning-ids")
+
     def _write_changes(self, merged, n: int) -> None:
         before = curation.curated_rows(merged.removed).select("record_id")
         after = curation.curated_rows(merged.added)
-        changes = before.join(after, "record_id", "full_outer").select(
-            F.when(F.col("source_object").isNull(), "DELETE").otherwise("UPSERT").alias("op"),
-            *[F.col(c) for c in curation.CURATED_COLUMNS],
-        )
+        left = before.join(after.select("record_id"), "record_id", "left_anti")
+        changes = after.select(F.lit("UPSERT").alias("op"), "*").unionByName(left.select(F.lit("DELETE").alias("op"), "record_id"), allowMissingColumns=True)
         changes.write.mode("overwrite").parquet(f"{self.root}/changes/v={n}")
 
     def defect_counts(self) -> DataFrame | None:
