@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from curata.operators import curation
 from curata.operators.registry import RegistryConflictError
+from curata.operators.versions import possibly_among
 
 OBJ_A = "s3://test/a.csv"
 OBJ_B = "s3://test/b.jsonl"
@@ -210,3 +211,12 @@ def test_empty_json_object_parses_but_fails_key_and_ingest(spark, sensors):
     manifest = spark.createDataFrame([], "object_key string, sha256 string")
     got = {r.source_row: r.all_reasons for r in curation.classify(env.stage_envelopes(records, lines, manifest), sensors).collect()}
     assert got == {1: "KEY;INGEST_PARSE", 2: "PARSE;KEY;INGEST_PARSE"}
+
+
+def test_many_repeated_ids_leave_other_records_unshuffled(spark):
+    ids = spark.range(5_000_000).select(F.format_string("R%010d", "id").alias("record_id_n"), (F.col("id") < 3_500_000).alias("repeated"))
+    hashes = ids.filter("repeated").select(F.xxhash64("record_id_n").alias("hash"))
+    shares = possibly_among(ids, hashes).groupBy("repeated").agg(F.avg(F.col("among").cast("int")).alias("among"))
+    found = {row.repeated: row.among for row in shares.collect()}
+    assert found[True] == 1.0
+    assert found[False] < 0.05
