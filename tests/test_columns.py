@@ -40,3 +40,13 @@ def test_release_rounding_is_half_away_from_zero_on_the_double(spark):
     assert _one(spark, release_celsius, 1.005, "double") == Decimal("1.00")
     assert _one(spark, release_celsius, 0.125, "double") == Decimal("0.13")
     assert _one(spark, release_celsius, -0.125, "double") == Decimal("-0.13")
+
+
+def test_timestamps_follow_the_calendar_and_are_not_split(spark):
+    # Made-up times at the edges of the calendar.
+    texts = ["2024-02-29T12:00:00Z", "1900-02-29T12:00:00Z", "2026-13-01T00:00:00Z", "2026-01-01T24:00:00Z", "2026-01-01T00:60:00Z", "9999-12-31T23:59:59Z"]
+    times = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", parse_utc_timestamp("t").alias("t"))
+    real = [dt.datetime(2024, 2, 29, 12), None, None, None, None, dt.datetime(9999, 12, 31, 23, 59, 59)]
+    assert [r.t for r in sorted(times.collect())] == real
+    # Splitting each text into its fields took most of the time of typing a record.
+    assert "split(" not in times._jdf.queryExecution().analyzed().toString()

@@ -1,4 +1,6 @@
-from curata.functions.json_lines import read_object, scan_object
+import pandas as pd
+
+from curata.functions.json_lines import line_fields_udf, read_object, scan_object
 
 KEYS = ("id", "t")
 
@@ -38,3 +40,10 @@ def test_nested_values_keep_text_as_written():
 
 def test_repeated_key_keeps_last():
     assert read_object('{"id": "a", "id": "b"}', KEYS) == ["b", None]
+
+
+def test_batches_keep_every_line():
+    parse = line_fields_udf(KEYS, KEYS).func
+    found = parse(pd.Series(['{"id": "a", "t": 1.50}', "{", None]))
+    assert found.values.tolist() == [["a", "1.50", True], [None, None, False], [None, None, False]]
+    assert parse(pd.Series([], dtype=object)).shape == (0, 3)
