@@ -2,11 +2,13 @@
 
 import re
 
+import pyarrow.parquet as pq
+
 from curata.operators import curation, versions
 from curata.operators.typed import typed_records
 from curata.operators.versions import attach_winners
 from curata.plans import observations as obs
-from curata.session import input_state, read_table
+from curata.session import input_state, materialize, read_table
 
 
 def _plan(df):
@@ -75,3 +77,11 @@ def test_only_versions_of_repeated_ids_are_sorted(spark, sf001, monkeypatch):
     repeated = classified.filter("n_versions > 1").count()
     assert versions.rank_versions(classified.filter("key_eligible")).filter("version_rank = 1").count() == classified.filter("is_winner").count()
     assert sorted_rows == [repeated]
+
+
+def test_judged_records_try_no_dictionary_for_values_that_hardly_repeat(spark):
+    rows = spark.range(0, 200, 1, 1).selectExpr("cast(id as string) as record_id", "'C' as unit")
+    stored = materialize(rows, "judged-records", ("record_id",))
+    assert sorted(stored.collect()) == sorted(rows.collect())
+    group = pq.ParquetFile(stored.inputFiles()[0].removeprefix("file://")).metadata.row_group(0)
+    assert [group.column(i).has_dictionary_page for i in range(2)] == [False, True]
